@@ -6,7 +6,7 @@ take part in whole-stage code generation where Spark allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Standard base64 alphabet with '=' padding only at the end.  Together with
@@ -43,28 +43,73 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
-def float_text(col: Column) -> Column:
-    """A 32-bit float as the shortest decimal that reads back as the same float.
+def with_float_text(df: DataFrame, source: str, out: str) -> DataFrame:
+    """Add ``out``: the 32-bit float ``source`` as the shortest decimal that reads back.
 
     Plain notation with at least one digit after the point: 7.0, -1.5, 28.5,
-    31375.3, 0.00001.  The candidate with k significant digits is the value
-    rounded to k digits; the smallest k (1 to 9) whose candidate reads back
-    as the same float wins.  Null stays null; zeros, NaN and infinities are
-    written as Spark casts them (0.0, -0.0, NaN, Infinity).
+    31375.3, 10000000.0, 0.00001.  Spark's float-to-text cast always reads
+    back but can carry a digit or two too many, so its digits are rounded
+    down and up to as many, one, two and three digits fewer; of the roundings that
+    still read back as the same float, the shortest, then the nearest, then
+    the one ending in an even digit wins.  All digit work is on text, so no
+    binary rounding creeps into the written digits.  Null stays null; zeros,
+    NaN and infinities are written as Spark casts them (0.0, -0.0, NaN,
+    Infinity).  Intermediate steps are separate projections so that each is
+    computed once per row.
     """
+    col = F.col(source)
+    cast_text = col.cast("string")
+    mantissa = F.regexp_extract(cast_text, r"^-?([0-9.]+)", 1)
+    exponent = F.coalesce(F.regexp_extract(cast_text, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    int_part = F.substring_index(mantissa, ".", 1)
+    all_digits = F.concat(int_part, F.regexp_extract(mantissa, r"\.([0-9]*)$", 1))
+    stripped = F.regexp_replace(all_digits, r"^0+", "")
+    step1 = df.withColumn("_ft", F.struct(
+        cast_text.alias("text"),
+        F.when(cast_text.startswith("-"), F.lit("-")).otherwise(F.lit("")).alias("sign"),
+        F.regexp_replace(stripped, r"0+$", "").alias("digits"),
+        # value = 0.<digits> x 10^point
+        (F.length(int_part) + exponent - (F.length(all_digits) - F.length(stripped))).alias("point"),
+    ))
+    digits, point, sign = F.col("_ft.digits"), F.col("_ft.point"), F.col("_ft.sign")
+    n = F.length(digits)
     d = col.cast("double")
+    cands = []
+    for fewer in (0, 1, 2, 3):
+        k = n - fewer
+        head = F.substring(digits, F.lit(1), k).try_cast("long")
+        for bump in ((-1, 0, 1) if fewer == 0 else (0, 1)):
+            rounded = (head + F.lit(bump)).cast("string")
+            carry = F.length(rounded) - F.length(head.cast("string"))
+            cands.append(F.struct(F.regexp_replace(rounded, r"0+$", "").alias("digits"),
+                                  (point + carry).alias("point"), (k >= 1).alias("usable")))
+    step2 = step1.withColumn("_ftc", F.array(*cands))
+
+    def sci(c):
+        return F.concat(sign, F.lit("0."), c["digits"], F.lit("E"), c["point"].cast("string"))
+
+    # Among roundings that read back, fewest digits first, then nearest to the value.
+    fitting = F.filter(F.col("_ftc"), lambda c: c["usable"] & (sci(c).try_cast("float") == col))
+    ranked = F.transform(fitting, lambda c: F.struct(
+        (-F.length(c["digits"])).alias("short"),
+        (-F.abs(sci(c).try_cast("double") - d)).alias("near"),
+        (F.substring(c["digits"], -1, 1).try_cast("int") % 2 == 0).alias("even"),
+        c["digits"].alias("digits"), c["point"].alias("point")))
+    best = F.when(F.size(ranked) > 0, F.array_max(ranked)).otherwise(
+        F.struct(F.lit(0).alias("short"), F.lit(0.0).alias("near"), F.lit(True).alias("even"),
+                 digits.alias("digits"), point.alias("point")))
+    step3 = step2.withColumn("_ftb", best)
     finite = ~F.isnan(d) & (F.abs(d) < float("inf")) & (d != 0)
-    mag = F.when(finite, F.floor(F.log10(F.abs(d))))
-    value, places = None, None
-    for k in range(9, 0, -1):
-        p = (F.lit(k - 1) - mag).cast("int")
-        scale = F.pow(F.lit(10.0), p.cast("double"))
-        cand = F.round(d * scale, 0) / scale
-        hit = cand.cast("float") == col
-        value = F.when(hit, cand) if value is None else F.when(hit, cand).otherwise(value)
-        places = F.when(hit, p) if places is None else F.when(hit, p).otherwise(places)
-    fmt = F.concat(F.lit("%."), F.greatest(places, F.lit(1)).cast("string"), F.lit("f"))
-    text = F.call_function("format_string", fmt, value)
-    trimmed = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
-    plain = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.when(finite, F.coalesce(plain, col.cast("string"))).otherwise(col.cast("string"))
+    text = F.concat(sign, _plain(F.col("_ftb.digits"), F.col("_ftb.point")))
+    return (step3.withColumn(out, F.when(finite, text).otherwise(F.col("_ft.text")))
+            .drop("_ft", "_ftc", "_ftb"))
+
+
+def _plain(digits: Column, point: Column) -> Column:
+    """Plain decimal text of 0.<digits> x 10^point, with at least one fraction digit."""
+    n = F.length(digits)
+    below_one = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    whole = F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0"))
+    mixed = F.concat(F.substring(digits, F.lit(1), point), F.lit("."),
+                     F.substring(digits, point + 1, n))
+    return F.when(point <= 0, below_one).when(point >= n, whole).otherwise(mixed)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strideflow import schemas
-from strideflow.functions.codec import (base64_text, decode_base64_text, float_text,
-                                        is_json_object, utf8_text)
+from strideflow.functions.codec import (base64_text, decode_base64_text, is_json_object,
+                                        utf8_text, with_float_text)
 from strideflow.functions.text import birth_year
 
 PROFILE_FIELDS = ["customerName", "email", "phone", "birthDay"]
@@ -143,11 +143,12 @@ def encode_envelopes(entries: DataFrame) -> DataFrame:
     without line breaks, and the score as the shortest float decimal.  A null
     score leaves out the score field of both entries.
     """
+    texts = with_float_text(entries, "score", "_score_text")
     score = F.when(F.col("score").isNull(), F.lit("")) \
-        .otherwise(F.concat(F.lit(',"score":'), float_text(F.col("score"))))
+        .otherwise(F.concat(F.lit(',"score":'), F.col("_score_text")))
     entry = F.concat(F.lit('[{"element":"'), base64_text(F.col("member")), F.lit('"'),
                      score, F.lit("}]"))
     value = F.concat(F.lit('{"key":"'), base64_text(F.col("set_key")),
                      F.lit('","existType":"NONE","ch":false,"incr":false,"zSetEntries":'),
                      entry, F.lit(',"zsetEntries":'), entry, F.lit("}"))
-    return entries.withColumn("value", value)
+    return texts.withColumn("value", value).drop("_score_text")

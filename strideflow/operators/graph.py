@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strideflow.functions.codec import float_text
+from strideflow.functions.codec import with_float_text
 from strideflow.functions.text import four_digit_year
 from strideflow.functions.timefmt import utc_year
 
@@ -37,13 +37,14 @@ def keyed_graph_records(rows: DataFrame) -> DataFrame:
     and birthYear, every field a JSON string and null fields left out.  The
     score is written as the shortest decimal of the float ("-1.5").
     """
+    texts = with_float_text(rows, "score", "_score_text")
     value = F.to_json(F.struct(
         F.col("customer"),
-        float_text(F.col("score")).alias("score"),
+        F.col("_score_text").alias("score"),
         F.col("email"),
         F.col("birthYear"),
     ))
-    return rows.select(F.col("customer").cast("string").alias("key"), value.alias("value"))
+    return texts.select(F.col("customer").cast("string").alias("key"), value.alias("value"))
 
 
 def by_birth_year(rows: DataFrame) -> DataFrame:
