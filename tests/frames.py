@@ -23,7 +23,7 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _canon(value, dtype):
-    if value is None or (isinstance(value, float) and math.isnan(value)) or value is pd.NaT:
+    if value is None or value is pd.NA or value is pd.NaT or (isinstance(value, float) and math.isnan(value)):
         return None
     if isinstance(dtype, T.FloatType):
         return repr(float(np.float32(value)) + 0.0)
