@@ -111,3 +111,26 @@ def rank_within(df: DataFrame, key: str, order: Sequence[Column], out: str,
     return (tagged.join(offsets, [key, "_pid"])
             .withColumn(out, (F.col("_before") + F.col("_mid") - F.col("_start")).cast("long"))
             .drop("_pid", "_mid", "_start", "_before"))
+
+
+def last_known(df: DataFrame, keys: Sequence[str], bucket: Column,
+               order: Sequence[str | Column], value: str, out: str) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` at or before each row within its key.
+
+    This is an as-of lookup on one merged time line: rows carrying a value
+    and rows asking for one are unioned, and the value is carried forward
+    per bucket and then across buckets, without pairing rows.
+    """
+    b = df.withColumn(_B, bucket)
+    w_local = (Window.partitionBy(*keys, _B).orderBy(*_cols(order))
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = b.withColumn("_local", F.last(value, ignorenulls=True).over(w_local))
+    order_struct = F.struct(*_cols(order))
+    valued = F.when(F.col(value).isNotNull(), order_struct)
+    per_bucket = b.groupBy(*keys, _B).agg(F.max_by(F.col(value), valued).alias("_last"))
+    w_prev = (Window.partitionBy(*keys).orderBy(_B)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    prefix = per_bucket.select(*keys, _B, F.last("_last", ignorenulls=True).over(w_prev).alias("_before"))
+    return (local.join(prefix, [*keys, _B])
+            .withColumn(out, F.coalesce(F.col("_local"), F.col("_before")))
+            .drop(_B, "_local", "_before"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strideflow.operators import assessments as A
-from strideflow.operators import envelopes, graph, insights, profiles, risk, sketches
+from strideflow.operators import envelopes, graph, insights, model, profiles, risk, sketches
 from strideflow.plans import feeds
 from strideflow.sources import tables
 
@@ -104,3 +104,11 @@ def risk_graph_snapshot_batch(spark: SparkSession, base_dir: str, as_of=None) ->
         records = records.where(F.col("timestamp") <= F.lit(as_of))
     scores = risk.decode_risk_records(tables.risk_feed(spark, base_dir))
     return graph.graph_rows(scores, records)
+
+
+def risk_score_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted risk score of every labelled assessment from its step timings."""
+    steps = tables.step_events(spark, base_dir)
+    labelled = model.labelled_assessments(A.step_intervals(steps), A.completed_assessments(steps),
+                                          _distinct(spark, base_dir))
+    return model.fit_and_score(labelled)
