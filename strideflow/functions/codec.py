@@ -18,8 +18,7 @@ _BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
 
 def utf8_text(col: Column) -> Column:
     """Bytes as UTF-8 text; null for null input or invalid UTF-8."""
-    text = col.cast("string")
-    return F.when(F.is_valid_utf8(text), text)
+    return F.try_validate_utf8(col.cast("string"))
 
 
 def decode_base64_text(col: Column) -> Column:

@@ -20,10 +20,15 @@ PROFILE_FIELDS = ["customerName", "email", "phone", "birthDay"]
 
 
 def parse_envelopes(records: DataFrame) -> DataFrame:
-    """Add ``value_text`` and the parsed envelope ``env`` (key, zSetEntries)."""
+    """Add ``value_text`` and the parsed envelope ``env`` (key, zSetEntries).
+
+    The parse is produced by ``inline(array(struct))`` so that reading
+    several envelope fields later still parses each record once.
+    """
     text = utf8_text(F.col("value"))
-    return records.select("*", text.alias("value_text"),
-                          F.from_json(text, schemas.ENVELOPE).alias("env"))
+    with_text = records.select("*", text.alias("value_text"))
+    return with_text.select("*", F.inline(F.array(F.struct(
+        F.from_json(F.col("value_text"), schemas.ENVELOPE).alias("env")))))
 
 
 def _first_member(env: DataFrame) -> DataFrame:

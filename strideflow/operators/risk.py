@@ -22,14 +22,14 @@ def decode_risk_records(records: DataFrame) -> DataFrame:
     ``score``, ``riskDate`` and ``value_text`` to the transport columns.
     """
     text = utf8_text(F.col("value"))
-    parsed = F.from_json(text, schemas.RISK_EVENT)
-    return records.select(
-        "*",
-        text.alias("value_text"),
+    with_text = records.select("*", text.alias("value_text"))
+    parsed = F.from_json(F.col("value_text"), schemas.RISK_EVENT)
+    # inline(array(struct)) keeps one parse per record instead of one per field.
+    return with_text.select("*", F.inline(F.array(F.struct(
         parsed["customer"].alias("customer"),
         parsed["score"].alias("score"),
         parsed["riskDate"].alias("riskDate"),
-    )
+    ))))
 
 
 def risk_score_feed(records: DataFrame) -> DataFrame:

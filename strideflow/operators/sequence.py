@@ -39,7 +39,11 @@ def running_sum(df: DataFrame, keys: Sequence[str], bucket: Column,
     w_local = (Window.partitionBy(*keys, _B).orderBy(*_cols(order))
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = b.withColumn("_local", F.sum("_v").over(w_local))
-    per_bucket = b.groupBy(*keys, _B).agg(F.sum("_v").alias("_n"))
+    # The bucket total is the running value at the bucket's last row.  Reading
+    # it from the windowed rows (already partitioned by key and bucket) keeps
+    # one shared scan and shuffle for both branches.
+    per_bucket = local.groupBy(*keys, _B).agg(
+        F.max_by("_local", F.struct(*_cols(order), F.col("_local"))).alias("_n"))
     w_prev = (Window.partitionBy(*keys).orderBy(_B)
               .rowsBetween(Window.unboundedPreceding, -1))
     prefix = per_bucket.select(*keys, _B, F.coalesce(F.sum("_n").over(w_prev), F.lit(0)).alias("_before"))
@@ -61,7 +65,7 @@ def max_before(df: DataFrame, keys: Sequence[str], bucket: Column,
     w_local = (Window.partitionBy(*keys, _B).orderBy(*_cols(order))
                .rowsBetween(Window.unboundedPreceding, -1))
     local = b.withColumn("_local", F.max(value).over(w_local))
-    per_bucket = b.groupBy(*keys, _B).agg(F.max(value).alias("_m"))
+    per_bucket = local.groupBy(*keys, _B).agg(F.max(F.greatest(F.col(value), F.col("_local"))).alias("_m"))
     w_prev = (Window.partitionBy(*keys).orderBy(_B)
               .rowsBetween(Window.unboundedPreceding, -1))
     prefix = per_bucket.select(*keys, _B, F.max("_m").over(w_prev).alias("_before"))
@@ -78,7 +82,8 @@ def previous_value(df: DataFrame, keys: Sequence[str], bucket: Column,
     local = (b.withColumn("_local", F.lag(value).over(w_local))
              .withColumn("_first", F.row_number().over(w_local) == 1))
     order_struct = F.struct(*_cols(order))
-    per_bucket = b.groupBy(*keys, _B).agg(F.max_by(F.col(value), order_struct).alias("_last"))
+    per_bucket = local.groupBy(*keys, _B).agg(
+        F.max_by(F.col(value), F.struct(*_cols(order), F.col("_first"))).alias("_last"))
     w_prev = Window.partitionBy(*keys).orderBy(_B)
     prefix = per_bucket.select(*keys, _B, F.lag("_last").over(w_prev).alias("_before"))
     return (local.join(prefix, [*keys, _B])
@@ -125,9 +130,8 @@ def last_known(df: DataFrame, keys: Sequence[str], bucket: Column,
     w_local = (Window.partitionBy(*keys, _B).orderBy(*_cols(order))
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = b.withColumn("_local", F.last(value, ignorenulls=True).over(w_local))
-    order_struct = F.struct(*_cols(order))
-    valued = F.when(F.col(value).isNotNull(), order_struct)
-    per_bucket = b.groupBy(*keys, _B).agg(F.max_by(F.col(value), valued).alias("_last"))
+    valued = F.when(F.col(value).isNotNull(), F.struct(*_cols(order), F.col("_local")))
+    per_bucket = local.groupBy(*keys, _B).agg(F.max_by(F.col(value), valued).alias("_last"))
     w_prev = (Window.partitionBy(*keys).orderBy(_B)
               .rowsBetween(Window.unboundedPreceding, -1))
     prefix = per_bucket.select(*keys, _B, F.last("_last", ignorenulls=True).over(w_prev).alias("_before"))
