@@ -46,62 +46,49 @@ def with_float_text(df: DataFrame, source: str, out: str) -> DataFrame:
     """Add ``out``: the 32-bit float ``source`` as the shortest decimal that reads back.
 
     Plain notation with at least one digit after the point: 7.0, -1.5, 28.5,
-    31375.3, 10000000.0, 0.00001.  Spark's float-to-text cast always reads
-    back but can carry a digit or two too many, so its digits are rounded
-    down and up to as many, one, two and three digits fewer; of the roundings that
-    still read back as the same float, the shortest, then the nearest, then
-    the one ending in an even digit wins.  All digit work is on text, so no
-    binary rounding creeps into the written digits.  Null stays null; zeros,
-    NaN and infinities are written as Spark casts them (0.0, -0.0, NaN,
-    Infinity).  Intermediate steps are separate projections so that each is
-    computed once per row.
+    31375.3, 10000000.0, 0.00001.  The value is scaled to [1, 10) and rounded
+    half-even to 1, 2, ... 9 significant digits; the first rounding whose
+    decimal reads back as the same float is written, so the text is the
+    shortest such decimal (ties go to the even digit).  Most scores stop at
+    the second try.  Null stays null; zeros, NaN and infinities are written
+    as Spark casts them (0.0, -0.0, NaN, Infinity).
+
+    The steps are separate projections over plain columns, so generated
+    code stays small and each value is computed once per row.
     """
     col = F.col(source)
-    cast_text = col.cast("string")
-    mantissa = F.regexp_extract(cast_text, r"^-?([0-9.]+)", 1)
-    exponent = F.coalesce(F.regexp_extract(cast_text, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
-    int_part = F.substring_index(mantissa, ".", 1)
-    all_digits = F.concat(int_part, F.regexp_extract(mantissa, r"\.([0-9]*)$", 1))
-    stripped = F.regexp_replace(all_digits, r"^0+", "")
-    step1 = df.withColumn("_ft", F.struct(
-        cast_text.alias("text"),
-        F.when(cast_text.startswith("-"), F.lit("-")).otherwise(F.lit("")).alias("sign"),
-        F.regexp_replace(stripped, r"0+$", "").alias("digits"),
-        # value = 0.<digits> x 10^point
-        (F.length(int_part) + exponent - (F.length(all_digits) - F.length(stripped))).alias("point"),
-    ))
-    digits, point, sign = F.col("_ft.digits"), F.col("_ft.point"), F.col("_ft.sign")
-    n = F.length(digits)
     d = col.cast("double")
-    cands = []
-    for fewer in (0, 1, 2, 3):
-        k = n - fewer
-        head = F.substring(digits, F.lit(1), k).try_cast("long")
-        for bump in ((-1, 0, 1) if fewer == 0 else (0, 1)):
-            rounded = (head + F.lit(bump)).cast("string")
-            carry = F.length(rounded) - F.length(head.cast("string"))
-            cands.append(F.struct(F.regexp_replace(rounded, r"0+$", "").alias("digits"),
-                                  (point + carry).alias("point"), (k >= 1).alias("usable")))
-    step2 = step1.withColumn("_ftc", F.array(*cands))
-
-    def sci(c):
-        return F.concat(sign, F.lit("0."), c["digits"], F.lit("E"), c["point"].cast("string"))
-
-    # Among roundings that read back, fewest digits first, then nearest to the value.
-    fitting = F.filter(F.col("_ftc"), lambda c: c["usable"] & (sci(c).try_cast("float") == col))
-    ranked = F.transform(fitting, lambda c: F.struct(
-        (-F.length(c["digits"])).alias("short"),
-        (-F.abs(sci(c).try_cast("double") - d)).alias("near"),
-        (F.substring(c["digits"], -1, 1).try_cast("int") % 2 == 0).alias("even"),
-        c["digits"].alias("digits"), c["point"].alias("point")))
-    best = F.when(F.size(ranked) > 0, F.array_max(ranked)).otherwise(
-        F.struct(F.lit(0).alias("short"), F.lit(0.0).alias("near"), F.lit(True).alias("even"),
-                 digits.alias("digits"), point.alias("point")))
-    step3 = step2.withColumn("_ftb", best)
+    mag = F.floor(F.log10(F.abs(d))).cast("int")
     finite = ~F.isnan(d) & (F.abs(d) < float("inf")) & (d != 0)
-    text = F.concat(sign, _plain(F.col("_ftb.digits"), F.col("_ftb.point")))
-    return (step3.withColumn(out, F.when(finite, text).otherwise(F.col("_ft.text")))
-            .drop("_ft", "_ftc", "_ftb"))
+    step = df.select(
+        "*",
+        finite.alias("_ft_finite"),
+        F.when(finite, mag).alias("_ft_mag"),
+        F.when(finite, F.abs(d) / F.pow(F.lit(10.0), mag.cast("double"))).alias("_ft_scaled"),
+        F.when(d < 0, F.lit("-")).otherwise(F.lit("")).alias("_ft_sign"),
+    )
+    scaled, m, sign = F.col("_ft_scaled"), F.col("_ft_mag"), F.col("_ft_sign")
+
+    def digits(k):
+        return F.round(F.bround(scaled, k) * F.lit(10.0 ** k), 0).cast("long").cast("string")
+
+    def reads_back(k):
+        text = F.concat(sign, digits(k), F.lit("E"), (m - F.lit(k)).cast("string"))
+        return text.try_cast("float") == col
+
+    pick = F.when(reads_back(0), F.lit(0))
+    for k in range(1, 9):
+        pick = pick.when(reads_back(k), F.lit(k))
+    step = step.withColumn("_ft_k", pick)
+    chosen = F.when(F.col("_ft_k") == 0, digits(0))
+    for k in range(1, 9):
+        chosen = chosen.when(F.col("_ft_k") == k, digits(k))
+    step = step.withColumn("_ft_digits", chosen)
+    point = F.length(F.col("_ft_digits")) + m - F.col("_ft_k")
+    text = F.concat(sign, _plain(F.regexp_replace(F.col("_ft_digits"), "0+$", ""), point))
+    result = F.when(F.col("_ft_finite") & F.col("_ft_k").isNotNull(), text).otherwise(col.cast("string"))
+    return step.withColumn(out, result).drop("_ft_finite", "_ft_mag", "_ft_scaled", "_ft_sign",
+                                             "_ft_k", "_ft_digits")
 
 
 def _plain(digits: Column, point: Column) -> Column:
