@@ -116,3 +116,52 @@ def test_live_totals_equal_batch_totals(spark, data_root, tmp_path):
     got = live.latest_version(spark, f"{tmp_path}/table/totals").drop("batch")
     want = graph.by_birth_year(graph.graph_rows(risk.decode_risk_records(scores), envelopes.birth_year_feed(change)))
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+
+
+def _replay_twice(spark, table, build, base, schema, heartbeat_kind, close_col):
+    """Land the table in two halves around a restart, then close with a heartbeat."""
+    from pyspark.sql import functions as F
+
+    from strideflow.streaming.replay import append_heartbeat, closing_time
+
+    landing, beats = f"{base}/in", f"{base}/beats"
+    spark.createDataFrame([], schema).write.mode("append").parquet(beats)
+    spark.createDataFrame([], schema).write.mode("append").parquet(landing)
+    cut = dt.datetime(2026, 4, 15)
+    time_col = "timestamp" if "timestamp" in table.columns else "received_at"
+    stream = build(read_parquet_stream(spark, landing, schema).unionByName(read_parquet_stream(spark, beats, schema)))
+
+    def run():
+        q = (stream.writeStream.outputMode("append").format("parquet").option("path", f"{base}/out")
+             .option("checkpointLocation", f"{base}/ckpt").trigger(**AVAILABLE_NOW).start())
+        run_until_idle(q)
+
+    land(table.where(F.col(time_col) < cut), landing)
+    run()
+    land(table.where(F.col(time_col) >= cut), landing)
+    run()
+    append_heartbeat(spark, beats, closing_time(table, F.col(close_col), dt.timedelta(days=5)), kind=heartbeat_kind)
+    run()
+    run()
+    return spark.read.parquet(f"{base}/out")
+
+
+def test_completion_stream_survives_restart(spark, data_root, tmp_path):
+    from strideflow import schemas
+    from strideflow.operators import assessments as A
+    from strideflow.streaming.state import completed_assessment_stream
+
+    steps = spark.read.parquet(f"{data_root}/sf0.001/step_events.parquet")
+    got = _replay_twice(spark, steps, completed_assessment_stream, str(tmp_path), schemas.STEP_EVENT, "steps", "ts")
+    want = A.completed_assessments(A.fresh_clicks(steps))
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+
+
+def test_dedup_stream_emits_each_event_once_across_restarts(spark, data_root, tmp_path):
+    from strideflow import schemas
+    from strideflow.streaming.state import distinct_risk_stream
+
+    feed = spark.read.parquet(f"{data_root}/sf0.001/risk_feed.parquet")
+    got = _replay_twice(spark, feed, distinct_risk_stream, str(tmp_path), schemas.TOPIC_RECORD, "topic", "timestamp")
+    want = risk.distinct_risk_events(risk.valid_risk_events(feed))
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
