@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strideflow.config import checkpoint_root
 from strideflow.functions.text import birthday_format, email_norm
+from strideflow.functions.timefmt import day_bucket
+from strideflow.operators.sequence import previous_value, running_sum
 from strideflow.operators.upsert import upsert_latest
 
 CONTENT = ["customerName", "phone", "birthDay"]
@@ -37,24 +39,30 @@ def current_profiles(records: DataFrame) -> DataFrame:
 
 
 def profile_history(records: DataFrame) -> DataFrame:
-    """Every distinct consecutive version of each email's profile with its validity interval."""
-    w = Window.partitionBy("email").orderBy(*CHANGE_ORDER)
-    same = None
-    for c in CONTENT:
-        eq = F.col(c).eqNullSafe(F.lag(c).over(w))
-        same = eq if same is None else same & eq
-    first = F.row_number().over(w) == 1
-    flagged = records.withColumn("_new", F.when(first | ~same, 1).otherwise(0))
-    versioned = flagged.withColumn("version", F.sum("_new").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    """Every distinct consecutive version of each email's profile with its validity interval.
+
+    Records of an email are ordered by (timestamp, partition, offset); a
+    version starts where (name, phone, birthday) differs from the previous
+    record, null equal to null.  The ordered scans run per day of the record
+    time and carry over between days, so an email with a very long history
+    is spread over many tasks.
+    """
+    content = F.struct(*CONTENT)
+    day = day_bucket(F.col("timestamp"))
+    prev = previous_value(records.select("email", *CHANGE_ORDER, content.alias("_c")),
+                          ["email"], day, CHANGE_ORDER, "_c", "_prev")
+    flagged = prev.withColumn("_new", F.when(F.col("_prev").isNull() | ~F.col("_c").eqNullSafe(F.col("_prev")), 1)
+                              .otherwise(0))
+    versioned = running_sum(flagged, ["email"], day_bucket(F.col("timestamp")), CHANGE_ORDER,
+                            F.col("_new"), "version")
     per_version = (versioned.groupBy("email", "version")
-                   .agg(F.min_by(F.struct(*CONTENT), F.struct(*CHANGE_ORDER)).alias("_c"),
+                   .agg(F.min_by("_c", F.struct(*CHANGE_ORDER)).alias("_c"),
                         F.min("timestamp").alias("valid_from")))
-    wv = Window.partitionBy("email").orderBy("version")
-    return per_version.select(
-        "email", F.col("version").cast("int").alias("version"),
-        *[F.col("_c")[c].alias(c) for c in CONTENT],
-        "valid_from", F.lead("valid_from").over(wv).alias("valid_to"))
+    # valid_to is the next version's start: the previous value in descending order.
+    nxt = previous_value(per_version, ["email"], -day_bucket(F.col("valid_from")),
+                         [(-F.col("version")).alias("_rev")], "valid_from", "valid_to")
+    return nxt.select("email", F.col("version").cast("int").alias("version"),
+                      *[F.col("_c")[c].alias(c) for c in CONTENT], "valid_from", "valid_to")
 
 
 def profile_conflicts(records: DataFrame) -> DataFrame:
