@@ -70,6 +70,8 @@ QUERIES = {
     "scores_before_profile": combined.scores_before_profile,
     "approx_score_quantiles_by_birth_year": combined.approx_score_quantiles_by_birth_year,
     "risk_score_model": combined.risk_score_model,
+    "assessment_cadence_trend": combined.assessment_cadence_trend,
+    "scored_assessments": combined.scored_assessments,
     # stream replays
     "risk_events_hourly": streams.risk_events_hourly,
     "risk_sliding_day": streams.risk_sliding_day,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strideflow.functions.text import four_digit_year
 from strideflow.functions.timefmt import day_bucket, seconds_between, utc_date
 from strideflow.operators.assessments import FIRST_SCORED
-from strideflow.operators.sequence import running_sum
+from strideflow.operators.sequence import last_known, running_sum
 
 
 def _count_by(df: DataFrame, key: str, name: str) -> DataFrame:
@@ -113,3 +113,53 @@ def scores_before_profile(risk_rows: DataFrame, profile_records: DataFrame) -> D
     return (joined.where(F.col("timestamp") < F.col("profile_ts"))
             .select("partition", "offset", "customer", "timestamp", "profile_ts",
                     seconds_between(F.col("profile_ts"), F.col("timestamp")).alias("wait_seconds")))
+
+
+def cadence_trend(intervals: DataFrame, completed: DataFrame) -> DataFrame:
+    """Per customer: the least-squares slope of mean step gap over completion time (per day).
+
+    A rising slope means the customer walks more slowly from one assessment
+    to the next.  Built from additive co-moments, so the aggregation is
+    partial and a customer with many assessments costs no more than others.
+    Customers whose completions share one instant give no row.
+    """
+    x = F.unix_micros("completed_at") / 86_400_000_000.0
+    joined = intervals.join(completed.select("customer", "assessment_id", "completed_at"),
+                            ["customer", "assessment_id"])
+    agg = (joined.withColumn("x", x)
+           .groupBy("customer")
+           .agg(F.count(F.lit(1)).alias("assessments"),
+                F.avg("mean_gap").alias("mean_gap"),
+                F.covar_samp("x", "mean_gap").alias("_cxy"),
+                F.var_samp("x").alias("_vxx"),
+                F.min("completed_at").alias("first_completed"),
+                F.max("completed_at").alias("last_completed")))
+    return (agg.where(F.col("first_completed") < F.col("last_completed"))
+            .select("customer", "assessments", "mean_gap",
+                    (F.col("_cxy") / F.col("_vxx")).alias("gap_slope_per_day"),
+                    "first_completed", "last_completed"))
+
+
+def scored_assessments(completed: DataFrame, distinct_events: DataFrame) -> DataFrame:
+    """Each completed assessment with the first score issued after it and before the next one.
+
+    Scores and completions of a customer are merged into one time line and
+    each score is attributed to the latest completion at or before it (an
+    as-of lookup by day buckets, no pairs formed).  Assessments that earned
+    no score keep null score columns.
+    """
+    done = completed.select("customer", "assessment_id", F.col("completed_at").alias("t"),
+                            F.lit(0).alias("kind"), F.lit(None).cast("float").alias("score"))
+    scores = distinct_events.select("customer", F.lit(None).cast("string").alias("assessment_id"),
+                                    F.col("risk_ts").alias("t"), F.lit(1).alias("kind"), "score")
+    line = done.unionByName(scores)
+    attributed = last_known(line, ["customer"], day_bucket(F.col("t")), ["t", "kind"],
+                            "assessment_id", "scored_for")
+    first = (attributed.where((F.col("kind") == 1) & F.col("scored_for").isNotNull())
+             .groupBy("customer", F.col("scored_for").alias("assessment_id"))
+             .agg(F.min_by(F.struct("t", "score"), F.struct("t", "score")).alias("_s"),
+                  F.count(F.lit(1)).alias("scores")))
+    return (completed.join(first, ["customer", "assessment_id"], "left")
+            .select("customer", "assessment_id", "started_at", "completed_at",
+                    F.col("_s.score").alias("score"), F.col("_s.t").alias("score_ts"),
+                    F.coalesce("scores", F.lit(0)).alias("scores")))

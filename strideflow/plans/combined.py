@@ -112,3 +112,14 @@ def risk_score_model(spark: SparkSession, base_dir: str) -> DataFrame:
     labelled = model.labelled_assessments(A.step_intervals(steps), A.completed_assessments(steps),
                                           _distinct(spark, base_dir))
     return model.fit_and_score(labelled)
+
+
+def assessment_cadence_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer, the trend of mean step gap over completed assessments."""
+    steps = tables.step_events(spark, base_dir)
+    return insights.cadence_trend(A.step_intervals(steps), A.completed_assessments(steps))
+
+
+def scored_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each completed assessment with the first score it earned, if any."""
+    return insights.scored_assessments(_completed(spark, base_dir), _distinct(spark, base_dir))
