@@ -15,11 +15,13 @@ from strideflow.streaming.windows import click_stream, valid_event_stream
 
 CLICK_LATENESS = "3 days"
 
-COMPLETED_SCHEMA = T.StructType([
+# Times cross into Python as epoch microseconds, so the state logic does not
+# depend on the session time zone.
+_EMITTED_SCHEMA = T.StructType([
     T.StructField("customer", T.StringType()),
     T.StructField("assessment_id", T.StringType()),
-    T.StructField("started_at", T.TimestampType()),
-    T.StructField("completed_at", T.TimestampType()),
+    T.StructField("started_us", T.LongType()),
+    T.StructField("completed_us", T.LongType()),
 ])
 
 # Per assessment: the earliest clicks seen so far (at most 30, as epoch
@@ -47,8 +49,7 @@ def _track_assessment(key: tuple, batches: Iterator[pd.DataFrame],
         if not emitted and len(ts_us) >= STEPS_TO_COMPLETE:
             yield pd.DataFrame({
                 "customer": [customer], "assessment_id": [assessment_id],
-                "started_at": [pd.Timestamp(ts_us[0], unit="us")],
-                "completed_at": [pd.Timestamp(ts_us[STEPS_TO_COMPLETE - 1], unit="us")],
+                "started_us": [ts_us[0]], "completed_us": [ts_us[STEPS_TO_COMPLETE - 1]],
             })
         return
     if state.exists:
@@ -57,8 +58,7 @@ def _track_assessment(key: tuple, batches: Iterator[pd.DataFrame],
     else:
         clicks, emitted = {}, False
     for pdf in batches:
-        micros = pdf["ts"].astype("datetime64[us]").astype("int64")
-        clicks.update(zip(pdf["event_id"].astype("int64"), micros))
+        clicks.update(zip(pdf["event_id"].astype("int64"), pdf["ts_us"].astype("int64")))
     first = sorted(((t, i) for i, t in clicks.items()))[:STEPS_TO_COMPLETE]
     state.update(([int(t) for t, _ in first], [int(i) for _, i in first], emitted))
     if len(first) >= STEPS_TO_COMPLETE:
@@ -78,10 +78,14 @@ def completed_assessment_stream(steps: DataFrame) -> DataFrame:
     bounded by 30 clicks.  Assessments that never reach 30 clicks are
     dropped once the watermark is a day past their latest click.
     """
-    clicks = click_stream(steps, CLICK_LATENESS).select("customer", "assessment_id", "event_id", "ts")
-    return clicks.groupBy("customer", "assessment_id").applyInPandasWithState(
-        _track_assessment, COMPLETED_SCHEMA, _STATE_SCHEMA, "append",
+    clicks = (click_stream(steps, CLICK_LATENESS)
+              .select("customer", "assessment_id", "event_id", "ts", F.unix_micros("ts").alias("ts_us")))
+    emitted = clicks.groupBy("customer", "assessment_id").applyInPandasWithState(
+        _track_assessment, _EMITTED_SCHEMA, _STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
+    return emitted.select("customer", "assessment_id",
+                          F.timestamp_micros("started_us").alias("started_at"),
+                          F.timestamp_micros("completed_us").alias("completed_at"))
 
 
 def distinct_risk_stream(records: DataFrame) -> DataFrame:
