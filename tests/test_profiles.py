@@ -10,7 +10,7 @@ from strideflow.config import checkpoint_root
 from strideflow.operators import profiles
 from strideflow.operators.upsert import upsert_latest
 from strideflow.plans import combined, feeds, reference, risk
-from tests.frames import assert_same_rows, duck, spark_rows
+from tests.frames import duck, spark_rows
 
 T0 = dt.datetime(2026, 3, 2)
 SCHEMA = ("partition int, offset bigint, timestamp timestamp, set_key string, customerName string, "
