@@ -83,9 +83,16 @@ def steps_per_minute(steps: DataFrame) -> DataFrame:
                     "clicks", "assessments", "customers"))
 
 
-def assessment_sessions(steps: DataFrame, gap: str = "10 minutes") -> DataFrame:
-    """Per customer, clicks grouped into sessions separated by idle gaps of ``gap`` or more."""
+def assessment_sessions(steps: DataFrame, gap_seconds: int = 600) -> DataFrame:
+    """Per customer, clicks grouped into sessions separated by idle gaps of ``gap_seconds`` or more.
+
+    Spark's session window keeps a click that comes exactly one gap after the
+    previous one in the same session, so the window gap is one microsecond
+    shorter: a click starts a new session when it comes the full gap or more
+    after the previous click.
+    """
     clicks = click_stream(steps)
+    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
     sessions = (clicks.groupBy("customer", F.session_window("ts", gap).alias("s"))
                 .agg(F.min("ts").alias("session_start"), F.max("ts").alias("last_click"),
                      F.count(F.lit(1)).alias("clicks"),

@@ -165,3 +165,16 @@ def test_dedup_stream_emits_each_event_once_across_restarts(spark, data_root, tm
     got = _replay_twice(spark, feed, distinct_risk_stream, str(tmp_path), schemas.TOPIC_RECORD, "topic", "timestamp")
     want = risk.distinct_risk_events(risk.valid_risk_events(feed))
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+
+
+def test_session_boundary_at_exactly_one_gap(spark, tmp_path):
+    from strideflow import schemas
+    from strideflow.streaming.windows import assessment_sessions
+    from tests.builders import clicks_df
+
+    # clicks 0 s, 600 s (exactly one gap later: a new session) and 1199 s (joins it)
+    steps = clicks_df(spark, [(1, "s@example.com", "a", 0.0, 1.0), (2, "s@example.com", "a", 600.0, 1.0),
+                              (3, "s@example.com", "b", 1199.0, 1.0)])
+    got = _replay_twice(spark, steps, assessment_sessions, str(tmp_path), schemas.STEP_EVENT, "steps", "ts")
+    rows = sorted((r["clicks"], r["assessments"]) for r in got.collect())
+    assert rows == [(1, 1), (2, 2)]
