@@ -141,3 +141,14 @@ def test_email_collisions_and_conflicts(spark):
         [("ann@example.com", 2, ["Ann@example.com", "ann@example.com "])]
     conf = profiles.profile_conflicts(records).collect()
     assert [(r["email"], r["profiles"], r["records"]) for r in conf] == [("Ann@example.com", 2, 2)]
+
+
+def test_identity_clusters_on_stored_tables(spark, data_root):
+    from strideflow.operators import envelopes
+    from strideflow.sources import tables
+
+    records = envelopes.profile_records(tables.change_log(spark, f"{data_root}/sf0.01"))
+    pairs = [(r["email"], r["phone"]) for r in records.select("email", "phone").collect()]
+    got = sorted(tuple(r) for r in profiles.identity_clusters(records).collect())
+    assert got == _brute_clusters(pairs)
+    assert any(size > 1 for _, _, size in got)
