@@ -36,3 +36,12 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 def day_bucket(ts: Column) -> Column:
     """Calendar day number of a timestamp; a coarse split key that never decreases with time."""
     return F.unix_date(F.to_date(ts))
+
+
+def hour_bucket(ts: Column) -> Column:
+    """Hour number of a timestamp (day * 24 + hour): a split key that never decreases with time.
+
+    Used to spread one key's ordered scan over many tasks: even a key with a
+    third of all rows holds only an hour's worth in one task.
+    """
+    return day_bucket(ts) * 24 + F.hour(ts)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strideflow.functions.timefmt import day_bucket, seconds_between, utc_date
+from strideflow.functions.timefmt import hour_bucket, seconds_between, utc_date
 from strideflow.operators.sequence import max_before, number_within
 
 ASSESSMENT = ["customer", "assessment_id"]
@@ -74,7 +74,7 @@ def eligible_assessments(completed: DataFrame) -> DataFrame:
     day of completion and carries over between days, so a customer with a
     large share of all assessments is spread over many tasks.
     """
-    numbered = number_within(completed, ["customer"], day_bucket(F.col("completed_at")),
+    numbered = number_within(completed, ["customer"], hour_bucket(F.col("completed_at")),
                              ["completed_at", "assessment_id"], "assessment_no")
     return (numbered.where(F.col("assessment_no") >= FIRST_SCORED)
             .select(*ASSESSMENT, "started_at", "completed_at",
@@ -180,7 +180,7 @@ def concurrent_assessments(summary: DataFrame) -> DataFrame:
     Assessments are ordered by first_ts, then assessment_id; running_until is
     the latest last_ts among the earlier ones.
     """
-    scanned = max_before(summary, ["customer"], day_bucket(F.col("first_ts")),
+    scanned = max_before(summary, ["customer"], hour_bucket(F.col("first_ts")),
                          ["first_ts", "assessment_id"], "last_ts", "running_until")
     return (scanned.where(F.col("first_ts") < F.col("running_until"))
             .select(*ASSESSMENT, "first_ts", "running_until"))

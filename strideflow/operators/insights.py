@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strideflow.functions.text import four_digit_year
-from strideflow.functions.timefmt import day_bucket, seconds_between, utc_date
+from strideflow.functions.timefmt import hour_bucket, seconds_between, utc_date
 from strideflow.operators.assessments import FIRST_SCORED
 from strideflow.operators.sequence import last_known, running_sum
 
@@ -26,7 +26,7 @@ def premature_scores(distinct_events: DataFrame, completed: DataFrame) -> DataFr
                             F.lit(None).cast("float").alias("score"))
     scores = distinct_events.select("customer", F.col("risk_ts").alias("t"), F.lit(1).alias("kind"), "score")
     line = done.unionByName(scores)
-    counted = running_sum(line, ["customer"], day_bucket(F.col("t")), ["t", "kind", "score"],
+    counted = running_sum(line, ["customer"], hour_bucket(F.col("t")), ["t", "kind", "score"],
                           F.when(F.col("kind") == 0, 1).otherwise(0), "completed_before")
     return (counted.where((F.col("kind") == 1) & (F.col("completed_before") < FIRST_SCORED))
             .select("customer", F.col("t").alias("risk_ts"), "score",
@@ -145,7 +145,7 @@ def scored_assessments(completed: DataFrame, distinct_events: DataFrame) -> Data
 
     Scores and completions of a customer are merged into one time line and
     each score is attributed to the latest completion at or before it (an
-    as-of lookup by day buckets, no pairs formed).  Assessments that earned
+    as-of lookup by hour buckets, no pairs formed).  Assessments that earned
     no score keep null score columns.
     """
     done = completed.select("customer", "assessment_id", F.col("completed_at").alias("t"),
@@ -153,7 +153,7 @@ def scored_assessments(completed: DataFrame, distinct_events: DataFrame) -> Data
     scores = distinct_events.select("customer", F.lit(None).cast("string").alias("assessment_id"),
                                     F.col("risk_ts").alias("t"), F.lit(1).alias("kind"), "score")
     line = done.unionByName(scores)
-    attributed = last_known(line, ["customer"], day_bucket(F.col("t")), ["t", "kind"],
+    attributed = last_known(line, ["customer"], hour_bucket(F.col("t")), ["t", "kind"],
                             "assessment_id", "scored_for")
     first = (attributed.where((F.col("kind") == 1) & F.col("scored_for").isNotNull())
              .groupBy("customer", F.col("scored_for").alias("assessment_id"))

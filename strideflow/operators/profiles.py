@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strideflow.config import checkpoint_root
 from strideflow.functions.text import birthday_format, email_norm
-from strideflow.functions.timefmt import day_bucket
+from strideflow.functions.timefmt import hour_bucket
 from strideflow.operators.sequence import previous_value, running_sum
 from strideflow.operators.upsert import upsert_latest
 
@@ -43,23 +43,23 @@ def profile_history(records: DataFrame) -> DataFrame:
 
     Records of an email are ordered by (timestamp, partition, offset); a
     version starts where (name, phone, birthday) differs from the previous
-    record, null equal to null.  The ordered scans run per day of the record
-    time and carry over between days, so an email with a very long history
+    record, null equal to null.  The ordered scans run per hour of the record
+    time and carry over between hours, so an email with a very long history
     is spread over many tasks.
     """
     content = F.struct(*CONTENT)
-    day = day_bucket(F.col("timestamp"))
+    bucket = hour_bucket(F.col("timestamp"))
     prev = previous_value(records.select("email", *CHANGE_ORDER, content.alias("_c")),
-                          ["email"], day, CHANGE_ORDER, "_c", "_prev")
+                          ["email"], bucket, CHANGE_ORDER, "_c", "_prev")
     flagged = prev.withColumn("_new", F.when(F.col("_prev").isNull() | ~F.col("_c").eqNullSafe(F.col("_prev")), 1)
                               .otherwise(0))
-    versioned = running_sum(flagged, ["email"], day_bucket(F.col("timestamp")), CHANGE_ORDER,
+    versioned = running_sum(flagged, ["email"], hour_bucket(F.col("timestamp")), CHANGE_ORDER,
                             F.col("_new"), "version")
     per_version = (versioned.groupBy("email", "version")
                    .agg(F.min_by("_c", F.struct(*CHANGE_ORDER)).alias("_c"),
                         F.min("timestamp").alias("valid_from")))
     # valid_to is the next version's start: the previous value in descending order.
-    nxt = previous_value(per_version, ["email"], -day_bucket(F.col("valid_from")),
+    nxt = previous_value(per_version, ["email"], -hour_bucket(F.col("valid_from")),
                          [(-F.col("version")).alias("_rev")], "valid_from", "valid_to")
     return nxt.select("email", F.col("version").cast("int").alias("version"),
                       *[F.col("_c")[c].alias(c) for c in CONTENT], "valid_from", "valid_to")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strideflow import schemas
 from strideflow.functions.codec import is_json_object, utf8_text
-from strideflow.functions.timefmt import day_bucket, iso_millis_instant, seconds_between, utc_date
+from strideflow.functions.timefmt import hour_bucket, iso_millis_instant, seconds_between, utc_date
 from strideflow.operators.sequence import previous_value
 
 RECORD_COLUMNS = ["partition", "offset", "timestamp"]
@@ -160,10 +160,10 @@ def score_changes(distinct_events: DataFrame) -> DataFrame:
     """Each distinct event with the customer's previous score and the change.
 
     Events are ordered by risk_ts, then score.  The previous event is found
-    per day of risk_ts and carried over day boundaries, so one customer with
+    per hour of risk_ts and carried over hour boundaries, so one customer with
     a large share of events is spread over many tasks.
     """
     prev = previous_value(distinct_events.select("customer", "risk_ts", "score"), ["customer"],
-                          day_bucket(F.col("risk_ts")), ["risk_ts", "score"], "score", "prev_score")
+                          hour_bucket(F.col("risk_ts")), ["risk_ts", "score"], "score", "prev_score")
     return prev.select("customer", "risk_ts", "score", "prev_score",
                        (F.col("score").cast("double") - F.col("prev_score").cast("double")).alias("delta"))
