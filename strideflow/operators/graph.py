@@ -12,22 +12,37 @@ from strideflow.functions.timefmt import utc_year
 GRAPH_COLUMNS = ["customer", "score", "email", "birthYear"]
 
 
-def join_scores_to_profiles(risk: DataFrame, profiles: DataFrame) -> DataFrame:
+def join_scores_to_profiles(risk: DataFrame, profiles: DataFrame, salt_buckets: int = 1) -> DataFrame:
     """Inner bag join of risk rows to profile rows on customer = email.
 
     Works on batch and streaming inputs alike; on two streams Spark keeps
     both sides in state without a time bound, so a score matches a profile
     published before or after it.  Equality is exact text; null never
     matches.  Both key columns are kept and no other profile field leaks.
+
+    With ``salt_buckets`` > 1 a customer's risk rows are spread over that
+    many join keys (by a hash of the row) and each profile row is repeated
+    once per key, so one very active customer no longer lands in a single
+    task or state partition.  Every score/profile pair still meets exactly
+    once.  Batch joins can rely on adaptive skew splitting instead; stream
+    joins cannot.
     """
-    return risk.join(profiles, risk["customer"] == profiles["email"], "inner")
+    if salt_buckets <= 1:
+        return risk.join(profiles, risk["customer"] == profiles["email"], "inner")
+    salted_risk = risk.withColumn("_salt", F.pmod(F.xxhash64(*risk.columns), F.lit(salt_buckets)))
+    salted_profiles = profiles.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
+    joined = salted_risk.join(salted_profiles, (salted_risk["customer"] == salted_profiles["email"])
+                              & (salted_risk["_salt"] == salted_profiles["_salt"]), "inner")
+    return joined.drop(salted_risk["_salt"]).drop(salted_profiles["_salt"])
 
 
-def graph_rows(risk_rows: DataFrame, profile_rows: DataFrame) -> DataFrame:
+def graph_rows(risk_rows: DataFrame, profile_rows: DataFrame, salt_buckets: int = 1) -> DataFrame:
     """(customer, score, email, birthYear) for every matching score/profile pair."""
-    risk = risk_rows.select("customer", "score")
+    keep = [c for c in ("customer", "score", "partition", "offset") if c in risk_rows.columns]
+    risk = risk_rows.select(*keep)
     profiles = profile_rows.select("email", "birthYear")
-    return join_scores_to_profiles(risk, profiles).select(*GRAPH_COLUMNS)
+    return join_scores_to_profiles(risk, profiles, salt_buckets).select(*GRAPH_COLUMNS)
 
 
 def keyed_graph_records(rows: DataFrame) -> DataFrame:

@@ -19,23 +19,32 @@ from strideflow.sources.sinks import TopicSink, start_console_sink, start_topic_
 PROFILE_VIEW = "customer_profiles_stream"
 RISK_VIEW = "customer_risk_stream"
 
-GRAPH_SQL = f"""
+# Salted join over the views: each risk row carries one of ``salts`` join keys
+# (from its record coordinates) and each profile row is repeated once per key.
+GRAPH_SQL = """
 SELECT r.customer, r.score, p.email, p.birthYear
-FROM {RISK_VIEW} r
-JOIN {PROFILE_VIEW} p ON r.customer = p.email
+FROM (SELECT customer, score, pmod(xxhash64(partition, offset), {salts}) AS salt FROM {risk}) r
+JOIN (SELECT email, birthYear, explode(sequence(0, {salts} - 1)) AS salt FROM {profiles}) p
+  ON r.customer = p.email AND r.salt = p.salt
 """
 
+# Risk rows spread over this many join keys in the stream join, so that one
+# very active customer does not sit in a single state partition.
+STREAM_SALTS = 8
+
 
 def register_views(spark: SparkSession, change_records: DataFrame, risk_records: DataFrame) -> None:
     """Expose decoded profiles (email, birthYear) and risk rows (customer, score) to SQL."""
     envelopes.birth_year_feed(change_records).createOrReplaceTempView(PROFILE_VIEW)
-    risk.risk_score_feed(risk_records).createOrReplaceTempView(RISK_VIEW)
+    (risk.decode_risk_records(risk_records).select("partition", "offset", "customer", "score")
+     .createOrReplaceTempView(RISK_VIEW))
 
 
-def graph_stream(spark: SparkSession, change_records: DataFrame, risk_records: DataFrame) -> DataFrame:
+def graph_stream(spark: SparkSession, change_records: DataFrame, risk_records: DataFrame,
+                 salts: int = STREAM_SALTS) -> DataFrame:
     """The joined graph rows as a (streaming) DataFrame, via the named views."""
     register_views(spark, change_records, risk_records)
-    return spark.sql(GRAPH_SQL)
+    return spark.sql(GRAPH_SQL.format(salts=int(salts), risk=RISK_VIEW, profiles=PROFILE_VIEW))
 
 
 def start_graph_feed(spark: SparkSession, change_records: DataFrame, risk_records: DataFrame,

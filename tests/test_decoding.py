@@ -123,3 +123,15 @@ def test_envelope_round_trip(spark):
     assert sorted((r["set_key"], r["member"], r["score"]) for r in back) == \
         sorted((r["set_key"], r["member"], r["score"]) for r in df.collect())
     assert '"score"' not in enc.where("set_key = 'Ledger'").first()["value"]
+
+
+def test_salted_join_keeps_every_pair_once(spark, data_root):
+    from strideflow.sources import tables
+    from tests.frames import spark_rows
+
+    base = f"{data_root}/sf0.01"
+    scores = risk.decode_risk_records(tables.risk_feed(spark, base))
+    profs = envelopes.birth_year_feed(tables.change_log(spark, base))
+    plain = graph.graph_rows(scores, profs)
+    salted = graph.graph_rows(scores, profs, salt_buckets=8)
+    assert spark_rows(salted) == spark_rows(plain)
