@@ -25,12 +25,11 @@ _EMITTED_SCHEMA = T.StructType([
 ])
 
 # Per assessment: the earliest clicks seen so far (at most 30, as epoch
-# microseconds and event ids, sorted by time then id) and whether the
-# assessment has already been emitted.
+# microseconds and event ids, sorted by time then id).  The state is removed
+# when the assessment is emitted or abandoned.
 _STATE_SCHEMA = T.StructType([
     T.StructField("ts_us", T.ArrayType(T.LongType())),
     T.StructField("ids", T.ArrayType(T.LongType())),
-    T.StructField("emitted", T.BooleanType()),
 ])
 
 
@@ -44,23 +43,23 @@ def _track_assessment(key: tuple, batches: Iterator[pd.DataFrame],
     """Keep the first 30 distinct clicks; emit once the watermark passes the 30th."""
     customer, assessment_id = key
     if state.hasTimedOut:
-        ts_us, ids, emitted = state.get
+        ts_us, _ = state.get
         state.remove()
-        if not emitted and len(ts_us) >= STEPS_TO_COMPLETE:
+        if len(ts_us) >= STEPS_TO_COMPLETE:
             yield pd.DataFrame({
                 "customer": [customer], "assessment_id": [assessment_id],
                 "started_us": [ts_us[0]], "completed_us": [ts_us[STEPS_TO_COMPLETE - 1]],
             })
         return
+    clicks = {}
     if state.exists:
-        ts_us, ids, emitted = state.get
+        ts_us, ids = state.get
         clicks = dict(zip(ids, ts_us))
-    else:
-        clicks, emitted = {}, False
     for pdf in batches:
-        clicks.update(zip(pdf["event_id"].astype("int64"), pdf["ts_us"].astype("int64")))
-    first = sorted(((t, i) for i, t in clicks.items()))[:STEPS_TO_COMPLETE]
-    state.update(([int(t) for t, _ in first], [int(i) for _, i in first], emitted))
+        ids = pdf["event_id"].to_numpy(dtype="int64").tolist()
+        clicks.update(zip(ids, pdf["ts_us"].to_numpy(dtype="int64").tolist()))
+    first = sorted((t, i) for i, t in clicks.items())[:STEPS_TO_COMPLETE]
+    state.update(([t for t, _ in first], [i for _, i in first]))
     if len(first) >= STEPS_TO_COMPLETE:
         state.setTimeoutTimestamp(first[-1][0] // 1000 + 1)
     else:
