@@ -1,4 +1,7 @@
-"""Property test: encoding sorted-set rows as envelopes and decoding them gives the rows back."""
+"""Property tests: envelope round trips, float text and strict base64."""
+
+import base64
+import binascii
 
 import numpy as np
 from hypothesis import HealthCheck, given, settings
@@ -37,3 +40,26 @@ def test_float_text_is_numpys_shortest_text(spark, values):
             continue
         want = np.format_float_positional(f32, unique=True, trim="0")
         assert r["t"] == (want + "0" if want.endswith(".") else want)
+
+
+def _python_strict(s):
+    try:
+        return base64.b64decode(s, validate=True).decode("utf-8")
+    except (binascii.Error, UnicodeDecodeError, ValueError):
+        return None
+
+
+b64ish = st.text(alphabet="ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-! \n", max_size=24)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(b64ish, text.map(lambda t: base64.b64encode(t.encode()).decode())),
+                min_size=1, max_size=300))
+def test_strict_base64_matches_python(spark, values):
+    from pyspark.sql import functions as F
+
+    from strideflow.functions.codec import decode_base64_text
+
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    for r in df.select("s", decode_base64_text(F.col("s")).alias("t")).collect():
+        assert r["t"] == _python_strict(r["s"]), r["s"]
