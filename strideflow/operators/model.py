@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strideflow.config import checkpoint_root
 from strideflow.functions.timefmt import hour_bucket
 from strideflow.operators.sequence import last_known
 
@@ -50,10 +51,16 @@ def fit_and_score(labelled: DataFrame) -> DataFrame:
     Columns: customer, assessment_id, split, the features, score (label) and
     prediction.
     """
-    data = labelled.withColumn("split", split_column()).na.drop(subset=FEATURES + ["score"])
+    checkpoint_root(labelled.sparkSession)
+    # Fitting and scoring each read the data; a checkpoint in the shared
+    # folder computes the labelled assessments once.
+    data = (labelled.withColumn("split", split_column()).na.drop(subset=FEATURES + ["score"])
+            .checkpoint(eager=True))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(data)
     train = assembled.where(F.col("split") == "train").withColumn("label", F.col("score").cast("double"))
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=1e-3).fit(train)
+    # The normal-equation solver needs a single pass over the data for four features.
+    model = LinearRegression(featuresCol="features", labelCol="label", regParam=1e-3,
+                             solver="normal").fit(train)
     scored = model.transform(assembled)
     return scored.select("customer", "assessment_id", "split", *FEATURES, "score",
                          F.col("prediction").alias("prediction"))
