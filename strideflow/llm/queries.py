@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideflow.llm import chat, languages, urls
+from strideflow.llm import chat, languages, toxicity, urls
 from strideflow.llm.tables import table
 
 URL_RULES = (
@@ -42,3 +42,12 @@ def chat_texts(spark: SparkSession, base: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Which pages to keep, by host rules and a language model of their URLs."""
     return urls.judge_urls(table(spark, base, "pages"), URL_RULES)
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """How toxic every document is, learned from two thirds of the labels."""
+    documents = table(spark, base, "documents")
+    held_out = _fold(3) == 1
+    model = toxicity.fit_toxicity_model(documents, table(spark, base, "labels").where(~held_out))
+    rows = documents.select("doc_id", held_out.alias("held_out"), "text")
+    return toxicity.score_toxicity(rows, model).select("doc_id", "held_out", "score", "predicted")
