@@ -5,10 +5,12 @@ Every query takes (spark, base) and reads whole tables ``base/<name>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideflow.llm import chat, languages, toxicity, urls
+from strideflow.llm import chat, languages, packing, tokens, toxicity, urls
 from strideflow.llm.tables import table
 
 URL_RULES = (
@@ -19,6 +21,13 @@ URL_RULES = (
     urls.Rule("com", "/de/", "block"),
 )
 
+SEQUENCE_TOKENS = 1024
+END_TOKEN = 2
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def _fold(folds: int):
     """The part, from 0, that a document belongs to in held-out tests."""
@@ -51,3 +60,19 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     model = toxicity.fit_toxicity_model(documents, table(spark, base, "labels").where(~held_out))
     rows = documents.select("doc_id", held_out.alias("held_out"), "text")
     return toxicity.score_toxicity(rows, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    rows = table(spark, base, "documents").select("doc_id", "text")
+    return tokens.token_digests(rows, _tokenizer("word_bpe_49k.json")).drop("text")
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """All documents tokenized and packed into as few training sequences as possible."""
+    return pack_documents(table(spark, base, "documents"))
+
+
+def pack_documents(documents: DataFrame) -> DataFrame:
+    pieces = packing.token_pieces(documents, _tokenizer("byte_bpe_50k.json"), SEQUENCE_TOKENS, END_TOKEN)
+    return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
