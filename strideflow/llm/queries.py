@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideflow.llm import chat, languages, packing, tokens, toxicity, urls
+from strideflow.llm import chat, exact_search, languages, neighbours, packing, tokens, toxicity, urls
 from strideflow.llm.tables import table
 
 URL_RULES = (
@@ -76,3 +76,15 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def pack_documents(documents: DataFrame) -> DataFrame:
     pieces = packing.token_pieces(documents, _tokenizer("byte_bpe_50k.json"), SEQUENCE_TOKENS, END_TOKEN)
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def exact_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The ten vectors with the largest inner product for every hundredth vector."""
+    vectors = table(spark, base, "embeddings")
+    return exact_search.exact_top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024)
+
+
+def near_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """About the ten nearest vectors for every hundredth vector."""
+    vectors = table(spark, base, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
