@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strideflow.config import checkpoint_root
 from strideflow.functions.text import birthday_format, email_norm
 from strideflow.functions.timefmt import hour_bucket
+from strideflow.operators.components import connected_components
 from strideflow.operators.sequence import previous_value, running_sum
 from strideflow.operators.upsert import upsert_latest
 
@@ -93,34 +93,19 @@ def birth_year_distribution(current: DataFrame) -> DataFrame:
     return current.groupBy("birthYear").agg(F.count(F.lit(1)).alias("customers"))
 
 
-def identity_clusters(records: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(records: DataFrame) -> DataFrame:
     """Connected components of emails linked by equal normal form or a shared phone.
 
-    Emails and link attributes form a bipartite graph (no email pairs are
-    materialised).  Each round every attribute takes the smallest label of
-    its emails and every email the smallest label of its attributes; labels
-    start as the emails themselves, so a converged label is the smallest
-    email of the component.  Rounds are checkpointed to the shared
-    checkpoint folder to keep lineage short.
+    Every email is linked to the smallest email that has the same attribute, so
+    no pairs of emails are made; chains of any length are followed to their end.
     """
-    checkpoint_root(records.sparkSession)
     norm_links = records.select("email", F.concat(F.lit("n:"), email_norm(F.col("email"))).alias("attr"))
     phone_links = (records.where(F.col("phone").isNotNull() & (F.col("phone") != ""))
                    .select("email", F.concat(F.lit("p:"), F.col("phone")).alias("attr")))
-    links = norm_links.unionByName(phone_links).distinct().checkpoint(eager=True)
-    labels = links.select("email").distinct().withColumn("label", F.col("email"))
-    changed = 1
-    for _ in range(max_rounds):
-        attr_label = links.join(labels, "email").groupBy("attr").agg(F.min("label").alias("alabel"))
-        new = (links.join(attr_label, "attr").groupBy("email")
-               .agg(F.min("alabel").alias("label"))).checkpoint(eager=True)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "email")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    if changed:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label")
-            .select("email", F.col("label").alias("cluster_id"), "cluster_size"))
+    links = norm_links.unionByName(phone_links).distinct()
+    least = links.groupBy("attr").agg(F.min("email").alias("least"))
+    components = connected_components(links.join(least, "attr").select("email", "least"))
+    labels = (records.select("email").distinct().join(components.withColumnRenamed("node", "email"), "email", "left")
+              .select("email", F.coalesce("component", "email").alias("cluster_id")))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("email", "cluster_id", "cluster_size")
