@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideflow.llm import chat, exact_search, languages, neighbours, packing, tokens, toxicity, urls
+from strideflow.llm import chat, exact_search, languages, neighbours, packing, similar, tokens, toxicity, urls
 from strideflow.llm.tables import table
 
 URL_RULES = (
@@ -88,3 +88,8 @@ def near_vectors(spark: SparkSession, base: str) -> DataFrame:
     """About the ten nearest vectors for every hundredth vector."""
     vectors = table(spark, base, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def similar_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Documents grouped by texts that share 85 % of their four-word shingles."""
+    return similar.similar_documents(table(spark, base, "documents"), width=4, percent=85)
