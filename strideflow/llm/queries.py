@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideflow.llm import chat, exact_search, languages, neighbours, packing, similar, tokens, toxicity, urls
+from strideflow.llm import chat, exact_search, languages, neighbours, packing, repeats, similar, tokens, toxicity, urls
 from strideflow.llm.tables import table
 
 URL_RULES = (
@@ -93,3 +93,8 @@ def near_vectors(spark: SparkSession, base: str) -> DataFrame:
 def similar_groups(spark: SparkSession, base: str) -> DataFrame:
     """Documents grouped by texts that share 85 % of their four-word shingles."""
     return similar.similar_documents(table(spark, base, "documents"), width=4, percent=85)
+
+
+def without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur twice."""
+    return repeats.remove_repeats(table(spark, base, "documents"), length=400, digest_only=True)

@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -158,9 +159,9 @@ def _sketches(documents: DataFrame, width: int, percent: int) -> DataFrame:
         bucket, keys, ids = None, [], []
         done = lambda: stars(*_meet(np.concatenate(keys), np.concatenate(ids))[:2])
         for batch in batches:
-            plain = batch.filter(pa.compute.is_null(batch.column("keys")))
+            plain = batch.filter(pc.is_null(batch.column("keys")))
             yield pa.RecordBatch.from_arrays([plain.column(c) for c in ("doc_id", "other", "n")], names=["doc_id", "other", "n"])
-            packed = batch.filter(pa.compute.is_valid(batch.column("keys")))
+            packed = batch.filter(pc.is_valid(batch.column("keys")))
             for i in range(packed.num_rows):
                 if (now := packed.column("bucket")[i].as_py()) != bucket and keys:
                     a, b = done()
