@@ -160,7 +160,8 @@ def remove_repeats(documents: DataFrame, length: int, digest_only: bool = False)
     over the end of a text and are judged on the input; all places of a repeated
     string go. Texts are seen as UTF-8 bytes. Output: doc_id, n_bytes, n_removed,
     n_spans (removed runs), kept_sha256 (of the rest) and, unless ``digest_only``,
-    kept (the rest, binary) and spans (start and end of each removed run).
+    text (the rest, without letters that were cut in two) and spans (start and
+    end of each removed run).
     """
     kind = dict(documents.dtypes)["doc_id"]
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -219,15 +220,15 @@ def remove_repeats(documents: DataFrame, length: int, digest_only: bool = False)
                 turns = np.flatnonzero(np.diff(np.concatenate([[False], out, [False]]).astype(np.int8)))
                 kept = raw[a:b][~out].tobytes()
                 rows.append((b - a, int(out.sum()), len(turns) // 2, hashlib.sha256(kept).hexdigest(),
-                             *(() if digest_only else (kept, turns.reshape(-1, 2).tolist()))))
+                             *(() if digest_only else (kept.decode(errors="ignore"), turns.reshape(-1, 2).tolist()))))
         columns = list(zip(*rows)) or [[]] * len(fields)
         return pa.table({"doc_id": table.column("doc_id"), **{n: pa.array(c, t) for (n, t), c in zip(fields, columns)}})
 
     fields = [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]
     schema = f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     if not digest_only:
-        fields += [("kept", pa.binary()), ("spans", pa.list_(pa.list_(pa.int64())))]
-        schema += ", kept binary, spans array<array<long>>"
+        fields += [("text", pa.string()), ("spans", pa.list_(pa.list_(pa.int64())))]
+        schema += ", text string, spans array<array<long>>"
 
     names = "bucket int, block int, names binary"
 
