@@ -40,8 +40,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts. Letters cut in
     two go too; a document may end up empty, and a null text does."""
-    kept = repeats.remove_repeats(docs, REPEATED_BYTES).select(
-        "doc_id", F.regexp_replace(F.decode("kept", "UTF-8"), "�", "").alias("text"))
+    kept = repeats.remove_repeats(docs, REPEATED_BYTES).select("doc_id", "text")
     rows = docs.drop("text", "n_chars").join(kept, "doc_id").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows.select(docs.columns)
 
