@@ -241,12 +241,13 @@ def similar_documents(documents: DataFrame, width: int, percent: int) -> DataFra
     # Equal sets count as one document, the one with the smallest id.
     known = sketches.where("n is not null").withColumnRenamed("other", "whole")
     classes = known.where("n > 0").groupBy("whole", "n").agg(F.min("doc_id").alias("first"))
-    firsts = classes.select(F.col("first").alias("node"))
+    firsts = classes.select(F.col("first").alias("node"), "n")
     regions = connected_components(sketches.where("n is null").select("doc_id", "other"))
     members = written(regions.join(firsts, "node"), "members")
-    shared = members.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
-    texts = members.join(shared, "component").select(F.col("node").alias("doc_id"), "component").join(rows, "doc_id")
-    links = _region_links(texts, width, percent)
+    shared = members.groupBy("component").agg(
+        F.count("*").alias("members"), F.floor(F.sum("n") / UNIT_SHINGLES + 1).cast("int").alias("blocks")).where("members > 1")
+    links = _region_links(members.join(shared, "component").select(F.col("node").alias("doc_id"), "component", "blocks").join(rows, "doc_id"),
+                          width, percent)
     same = connected_components(links).withColumnRenamed("node", "first")
     labels = classes.join(same, "first", "left").select("whole", "n", F.coalesce("component", "first").alias("label"))
     return known.join(labels, ["whole", "n"], "left").select(
@@ -254,7 +255,8 @@ def similar_documents(documents: DataFrame, width: int, percent: int) -> DataFra
 
 
 def _region_links(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Exact links (a, b) within each component of rows (doc_id, component, text).
+    """Links (a, b) that connect what is linked within each component of rows
+    (doc_id, component, blocks, text).
 
     Large regions are cut into blocks, and every two blocks are joined on their own.
     """
@@ -263,16 +265,15 @@ def _region_links(texts: DataFrame, width: int, percent: int) -> DataFrame:
             for a, b, raw, offsets in text_slices(batch.column("text")):
                 hashes, bounds = shingles(raw, offsets, width)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[a:b], batch.column("component")[a:b], pa.array(np.diff(bounds)),
+                    [*(batch.column(c)[a:b] for c in ("doc_id", "component", "blocks")),
                      pa.array([hashes[x:y].tobytes() for x, y in zip(bounds[:-1], bounds[1:])], pa.binary())],
-                    names=["doc_id", "component", "n", "shingles"])
+                    names=["doc_id", "component", "blocks", "shingles"])
 
-    sets = written(texts.select("doc_id", "component", "text").mapInArrow(
-        cut, "doc_id long, component long, n long, shingles binary"), "sets")
-    blocks = sets.groupBy("component").agg(F.floor(F.sum("n") / UNIT_SHINGLES + 1).cast("int").alias("blocks"))
+    sets = texts.select("doc_id", "component", "blocks", "text").mapInArrow(
+        cut, "doc_id long, component long, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    units = sets.join(blocks, "component").withColumn("own", own).withColumn("with", each).select(
+    units = sets.withColumn("own", own).withColumn("with", each).select(
         "doc_id", "component", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"), "shingles")
 
     def link(table: pa.Table) -> pa.Table:
