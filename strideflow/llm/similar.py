@@ -111,6 +111,15 @@ _FIELDS = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("other", p
                      ("keys", pa.binary()), ("ids", pa.binary())])
 
 
+def _six_bytes(values: np.ndarray) -> bytes:
+    return values.astype(np.uint32).tobytes() + (values >> _U(32)).astype(np.uint16).tobytes()
+
+
+def _from_six_bytes(data: bytes) -> np.ndarray:
+    size = len(data) // 6
+    return np.frombuffer(data, np.uint32, size) + (np.frombuffer(data, np.uint16, size, 4 * size).astype(_U) << _U(32))
+
+
 def _rows(**columns) -> pa.RecordBatch:
     size = len(next(iter(columns.values())))
     return pa.RecordBatch.from_arrays(
@@ -132,9 +141,9 @@ def _sketches(documents: DataFrame, width: int, percent: int) -> DataFrame:
             yield _rows(bucket=a % buckets, doc_id=a, other=b)
             edges = np.searchsorted(key, np.arange(buckets, dtype=_U) << shift)
             cuts = list(zip(edges.tolist(), [*edges[1:].tolist(), len(key)]))
-            short = (key >> (shift - _U(32))).astype(np.uint32)  # with the bucket, enough to meet; links are measured later
+            short = key >> (shift - _U(48))  # 48 bits in a bucket tell pivots apart; links are measured later
             used = [i for i, (x, y) in enumerate(cuts) if x < y]
-            yield _rows(bucket=used, keys=[short[x:y].tobytes() for x, y in cuts if x < y],
+            yield _rows(bucket=used, keys=[_six_bytes(short[x:y]) for x, y in cuts if x < y],
                         ids=[least[x:y].tobytes() for x, y in cuts if x < y])
 
         for batch in batches:
@@ -168,7 +177,7 @@ def _sketches(documents: DataFrame, width: int, percent: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], names=["doc_id", "other", "n"])
                     keys, ids = [], []
                 bucket = now
-                keys.append(np.frombuffer(packed.column("keys")[i].as_py(), np.uint32))
+                keys.append(_from_six_bytes(packed.column("keys")[i].as_py()))
                 ids.append(np.frombuffer(packed.column("ids")[i].as_py(), np.int64))
         if keys:
             a, b = done()
