@@ -168,7 +168,7 @@ def remove_repeats(documents: DataFrame, length: int, digest_only: bool = False)
     blocks = int(total // BLOCK_BYTES) + 1
     buckets = 1 << max(blocks - 1, 3).bit_length()
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                             F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")).repartition(blocks, "block")
+                             F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
 
     def of(table: pa.Table) -> Texts:
         ((_, _, raw, offsets),) = text_slices(table.column("text"), 1 << 62)
