@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # Standard base64 alphabet with '=' padding only at the end.  Together with
 # the length check (a multiple of four characters) this admits exactly the
 # padded standard form.  A plain character class keeps the regex linear on
 # members of many thousand characters.
-_BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
+_BASE64_CHARS = r"\A[A-Za-z0-9+/]*={0,2}\z"
 
 
 def utf8_text(col: Column) -> Column:
@@ -37,9 +38,20 @@ def base64_text(col: Column) -> Column:
     return F.regexp_replace(F.base64(F.encode(col, "UTF-8")), r"[\r\n]", "")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object, false otherwise."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+_STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def with_json_object(df: DataFrame, text: str, schema: StructType, out: str) -> DataFrame:
+    """Add ``out``: the text parsed as exactly one JSON object, else null.
+
+    The text is read as the only element of an array, because a plain parse
+    would ignore whatever follows the object. ``inline(array(struct))`` keeps one
+    parse per row however often ``out`` is used.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), ArrayType(schema), _STRICT_JSON)
+    listed = df.select("*", F.inline(F.array(F.struct(parsed.alias("_objects")))))
+    only = F.when(F.size("_objects") == 1, F.get("_objects", F.lit(0)))
+    return listed.withColumn(out, only).drop("_objects")
 
 
 def with_float_text(df: DataFrame, source: str, out: str) -> DataFrame:

@@ -16,18 +16,18 @@ def birth_year(birth_day: Column) -> Column:
 
 def four_digit_year(text: Column) -> Column:
     """The text as an int when it is exactly four ASCII digits, else null."""
-    return F.when(text.rlike(r"^[0-9]{4}$"), text.cast("int"))
+    return F.when(text.rlike(r"\A[0-9]{4}\z"), text.cast("int"))
 
 
 def email_norm(email: Column) -> Column:
     """Email without surrounding spaces, tabs, CR and LF, lower-cased."""
-    return F.lower(F.regexp_replace(email, r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
+    return F.lower(F.regexp_replace(email, r"\A[ \t\r\n]+|[ \t\r\n]+\z", ""))
 
 
 def birthday_format(birth_day: Column) -> Column:
     """Classify a birthday text: iso (a real yyyy-MM-dd date), slash, empty or other."""
-    iso = birth_day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & \
+    iso = birth_day.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & \
         F.try_to_date(birth_day, "yyyy-MM-dd").isNotNull()
-    slash = birth_day.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
+    slash = birth_day.rlike(r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z")
     return (F.when(iso, "iso").when(slash, "slash")
             .when(birth_day == "", "empty").otherwise("other"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact text form of a risk event's riskDate: yyyy-MM-ddTHH:mm:ss.SSSZ.
-ISO_MILLIS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+ISO_MILLIS_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 _MICROS_PER_DAY = 86_400_000_000

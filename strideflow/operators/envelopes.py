@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strideflow import schemas
-from strideflow.functions.codec import (base64_text, decode_base64_text, is_json_object,
-                                        utf8_text, with_float_text)
+from strideflow.functions.codec import (base64_text, decode_base64_text, utf8_text,
+                                        with_float_text, with_json_object)
 from strideflow.functions.text import birth_year
 
 PROFILE_FIELDS = ["customerName", "email", "phone", "birthDay"]
@@ -22,13 +22,12 @@ PROFILE_FIELDS = ["customerName", "email", "phone", "birthDay"]
 def parse_envelopes(records: DataFrame) -> DataFrame:
     """Add ``value_text`` and the parsed envelope ``env`` (key, zSetEntries).
 
-    The parse is produced by ``inline(array(struct))`` so that reading
-    several envelope fields later still parses each record once.
+    Reading several envelope fields later still parses each record once; ``env``
+    is null unless the value is one JSON object.
     """
     text = utf8_text(F.col("value"))
     with_text = records.select("*", text.alias("value_text"))
-    return with_text.select("*", F.inline(F.array(F.struct(
-        F.from_json(F.col("value_text"), schemas.ENVELOPE).alias("env")))))
+    return with_json_object(with_text, "value_text", schemas.ENVELOPE, "env")
 
 
 def _first_member(env: DataFrame) -> DataFrame:
@@ -45,9 +44,8 @@ def _first_member(env: DataFrame) -> DataFrame:
             member.alias("member"),
         ))),
     )
-    profile = F.from_json(F.col("member"), schemas.PROFILE)
-    return decoded.select("*", F.inline(F.array(F.struct(
-        *[profile[f].alias(f) for f in PROFILE_FIELDS]))))
+    return with_json_object(decoded, "member", schemas.PROFILE, "profile").select(
+        "*", *[F.col(f"profile.{f}") for f in PROFILE_FIELDS])
 
 
 def profile_records(records: DataFrame) -> DataFrame:
@@ -79,10 +77,10 @@ def change_rejections(records: DataFrame) -> DataFrame:
     decoded = _first_member(parse_envelopes(records))
     entries = F.col("env.zSetEntries")
     reason = (F.when(F.col("value").isNull() | (F.length("value") == 0), "null_value")
-              .when(~is_json_object(F.col("value_text")), "bad_json")
+              .when(F.col("env").isNull(), "bad_json")
               .when(entries.isNull() | (F.size(entries) == 0), "no_entries")
               .when(F.col("member").isNull(), "bad_member")
-              .when(~is_json_object(F.col("member")), "not_profile")
+              .when(F.col("profile").isNull(), "not_profile")
               .when(F.col("email").isNull(), "no_email")
               .when(F.col("birthDay").isNull(), "no_birthday"))
     return (decoded.select("partition", "offset", reason.alias("reason"))

@@ -93,7 +93,7 @@ def monthly_risk_by_birth_decade(distinct_events: DataFrame, current: DataFrame)
 
 def customers_without_scores(current: DataFrame, risk_rows: DataFrame) -> DataFrame:
     """Current profiles whose email names no risk record at all."""
-    named = risk_rows.where(F.col("customer").isNotNull()).select(F.col("customer").alias("email"))
+    named = risk_rows.where(F.col("customer").isNotNull()).select(F.col("customer").alias("email")).distinct()
     return current.join(named, "email", "left_anti").select("email", "birthYear", "updated_at")
 
 

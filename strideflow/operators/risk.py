@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strideflow import schemas
-from strideflow.functions.codec import is_json_object, utf8_text
+from strideflow.functions.codec import utf8_text, with_json_object
 from strideflow.functions.timefmt import hour_bucket, iso_millis_instant, seconds_between, utc_date
 from strideflow.operators.sequence import previous_value
 
@@ -19,17 +19,13 @@ def decode_risk_records(records: DataFrame) -> DataFrame:
     One row per record, kept even when the value is null, empty or not JSON
     (customer and score are then null).  Field names match with exact case;
     a quoted or non-numeric score reads as null.  Adds ``customer``,
-    ``score``, ``riskDate`` and ``value_text`` to the transport columns.
+    ``score``, ``riskDate``, ``value_text`` and ``event`` (the parsed object, null
+    if the value is no JSON object) to the transport columns.
     """
     text = utf8_text(F.col("value"))
     with_text = records.select("*", text.alias("value_text"))
-    parsed = F.from_json(F.col("value_text"), schemas.RISK_EVENT)
-    # inline(array(struct)) keeps one parse per record instead of one per field.
-    return with_text.select("*", F.inline(F.array(F.struct(
-        parsed["customer"].alias("customer"),
-        parsed["score"].alias("score"),
-        parsed["riskDate"].alias("riskDate"),
-    ))))
+    return with_json_object(with_text, "value_text", schemas.RISK_EVENT, "event").select(
+        "*", "event.customer", "event.score", "event.riskDate")
 
 
 def risk_score_feed(records: DataFrame) -> DataFrame:
@@ -58,7 +54,7 @@ def risk_rejections(records: DataFrame) -> DataFrame:
     """Every risk record that is not a valid event, with the first failing check."""
     ev = with_risk_ts(decode_risk_records(records))
     reason = (F.when(F.col("value").isNull() | (F.length("value") == 0), "null_value")
-              .when(~is_json_object(F.col("value_text")), "bad_json")
+              .when(F.col("event").isNull(), "bad_json")
               .when(F.col("customer").isNull(), "no_customer")
               .when(F.col("score").isNull(), "no_score")
               .when(F.col("risk_ts").isNull(), "bad_date"))

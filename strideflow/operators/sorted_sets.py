@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strideflow import schemas
-from strideflow.functions.codec import is_json_object
+from strideflow.functions.codec import with_json_object
 from strideflow.operators import envelopes
 from strideflow.operators.sequence import rank_within
 
@@ -30,10 +30,9 @@ def sorted_set_contents(entries: DataFrame) -> DataFrame:
 
 def customer_set_profiles(contents: DataFrame, set_name: str = "Customer") -> DataFrame:
     """Members of one set that are JSON objects, decoded as profiles, with score and rank."""
-    members = contents.where((F.col("set_key") == set_name) & is_json_object(F.col("member")))
-    parsed = F.from_json(F.col("member"), schemas.PROFILE)
-    return members.select("member", *[parsed[f].alias(f) for f in envelopes.PROFILE_FIELDS],
-                          "score", "rank")
+    members = with_json_object(contents.where(F.col("set_key") == set_name), "member", schemas.PROFILE, "profile")
+    return members.where("profile is not null").select(
+        "member", *[F.col(f"profile.{f}") for f in envelopes.PROFILE_FIELDS], "score", "rank")
 
 
 def sorted_set_envelopes(contents: DataFrame) -> DataFrame:

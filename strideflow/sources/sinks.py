@@ -44,8 +44,11 @@ def start_topic_sink(records: DataFrame, sink: TopicSink, checkpoint: str,
     return w.trigger(**(trigger or {})).start()
 
 
+EVERY_ROW = 2**31 - 100  # the console sink takes a number, and prints what there is
+
+
 def start_console_sink(stream: DataFrame, truncate: bool = True, checkpoint: str | None = None,
-                       trigger: dict | None = None, num_rows: int = 20) -> StreamingQuery:
+                       trigger: dict | None = None, num_rows: int = EVERY_ROW) -> StreamingQuery:
     """Print every micro-batch; ``truncate`` shortens long cells as the console sink does."""
     w = (stream.writeStream.outputMode("append").format("console")
          .option("truncate", str(truncate).lower()).option("numRows", str(num_rows)))

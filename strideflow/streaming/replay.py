@@ -47,7 +47,7 @@ def is_heartbeat(topic_col: Column | None = None) -> Column:
 
 def topic_heartbeat(spark: SparkSession, event_time: dt.datetime) -> DataFrame:
     """One topic record that carries only an event time (as a riskDate)."""
-    stamp = event_time.strftime("%Y-%m-%dT%H:%M:%S.000Z")
+    stamp = event_time.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.000Z")
     value = '{"customer":"","score":0.0,"riskDate":"%s"}' % stamp
     row = [(None, bytearray(value.encode()), HEARTBEAT_TOPIC, -1, -1, event_time, 0)]
     return spark.createDataFrame(row, schemas.TOPIC_RECORD)

@@ -25,47 +25,37 @@ _EMITTED_SCHEMA = T.StructType([
 ])
 
 # Per assessment: the earliest clicks seen so far (at most 30, as epoch
-# microseconds and event ids, sorted by time then id).  The state is removed
-# when the assessment is emitted or abandoned.
+# microseconds and event ids, sorted by time then id). Both lists are empty once
+# the assessment is emitted, so that later clicks cannot emit it again.
 _STATE_SCHEMA = T.StructType([
     T.StructField("ts_us", T.ArrayType(T.LongType())),
     T.StructField("ids", T.ArrayType(T.LongType())),
 ])
 
 
-# An assessment with no new click for this long (in event time) is abandoned
-# and its state is dropped; a full assessment takes a few minutes.
-IDLE_HORIZON_MS = 24 * 3600 * 1000
-
-
 def _track_assessment(key: tuple, batches: Iterator[pd.DataFrame],
                       state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep the first 30 distinct clicks; emit once the watermark passes the 30th."""
-    customer, assessment_id = key
-    if state.hasTimedOut:
-        ts_us, _ = state.get
-        state.remove()
-        if len(ts_us) >= STEPS_TO_COMPLETE:
-            yield pd.DataFrame({
-                "customer": [customer], "assessment_id": [assessment_id],
-                "started_us": [ts_us[0]], "completed_us": [ts_us[STEPS_TO_COMPLETE - 1]],
-            })
+    ts_us, ids = state.get if state.exists else ([], [])
+    if state.exists and not len(ts_us):
         return
-    clicks = {}
-    if state.exists:
-        ts_us, ids = state.get
-        clicks = dict(zip(ids, ts_us))
-    for pdf in batches:
-        ids = pdf["event_id"].to_numpy(dtype="int64").tolist()
-        clicks.update(zip(ids, pdf["ts_us"].to_numpy(dtype="int64").tolist()))
+    clicks = dict(zip(ids, ts_us))
+    if not state.hasTimedOut:
+        for pdf in batches:
+            new = pdf["event_id"].to_numpy(dtype="int64").tolist()
+            clicks.update(zip(new, pdf["ts_us"].to_numpy(dtype="int64").tolist()))
     first = sorted((t, i) for i, t in clicks.items())[:STEPS_TO_COMPLETE]
+    if len(first) < STEPS_TO_COMPLETE:
+        state.update(([t for t, _ in first], [i for _, i in first]))
+        return
+    certain_ms = first[-1][0] // 1000 + 1
+    if state.hasTimedOut or state.getCurrentWatermarkMs() >= certain_ms:
+        state.update(([], []))
+        yield pd.DataFrame({"customer": [key[0]], "assessment_id": [key[1]],
+                            "started_us": [first[0][0]], "completed_us": [first[-1][0]]})
+        return
     state.update(([t for t, _ in first], [i for _, i in first]))
-    if len(first) >= STEPS_TO_COMPLETE:
-        state.setTimeoutTimestamp(first[-1][0] // 1000 + 1)
-    else:
-        state.setTimeoutTimestamp(max(t for t, _ in first) // 1000 + IDLE_HORIZON_MS)
-    return
-    yield
+    state.setTimeoutTimestamp(certain_ms)
 
 
 def completed_assessment_stream(steps: DataFrame) -> DataFrame:
@@ -74,8 +64,9 @@ def completed_assessment_stream(steps: DataFrame) -> DataFrame:
     Clicks arrive at most three days late, so the watermark trails the
     latest click time by three days; once it passes an assessment's 30th
     click, no click still to come can precede it.  State per assessment is
-    bounded by 30 clicks.  Assessments that never reach 30 clicks are
-    dropped once the watermark is a day past their latest click.
+    bounded by 30 clicks, and by a mark once it is emitted.  As an assessment
+    may go on after any pause, none is ever forgotten: the state grows with the
+    number of assessments.
     """
     clicks = (click_stream(steps, CLICK_LATENESS)
               .select("customer", "assessment_id", "event_id", "ts", F.unix_micros("ts").alias("ts_us")))

@@ -1,7 +1,9 @@
 """Edge cases of the change-envelope and risk-record decoders."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from strideflow.functions import codec, text
 from strideflow.functions.codec import decode_base64_text, with_float_text
 from strideflow.operators import envelopes, graph, risk
 from tests.builders import b64, envelope, profile, record, records_df, risk_value
@@ -135,3 +137,22 @@ def test_salted_join_keeps_every_pair_once(spark, data_root):
     plain = graph.graph_rows(scores, profs)
     salted = graph.graph_rows(scores, profs, salt_buckets=8)
     assert spark_rows(salted) == spark_rows(plain)
+
+
+@pytest.mark.parametrize("value,customer,score", [
+    ('{"customer":"a","score":1.5}', "a", 1.5),
+    ('{"customer":"a","score":1.5} more', None, None),
+    ('{"customer":"a","score":1.5},{"customer":"b","score":2}', None, None),
+    ('{"customer":"a","score":"NaN"}', "a", None),
+    ('{"customer":"a","score":"Infinity"}', "a", None),
+])
+def test_only_whole_json_objects_are_events(spark, value, customer, score):
+    """Made-up values: text after the object spoils it, quoted numbers are no scores."""
+    row = risk.decode_risk_records(records_df(spark, [record(value, 0)])).first()
+    assert (row["customer"], row["score"]) == (customer, score)
+
+
+def test_a_final_line_feed_is_not_ignored(spark):
+    df = spark.createDataFrame([("aGk\n", "1950\n", "1/2/2001\n")], "b string, y string, d string")
+    row = df.select(codec.decode_base64_text(df.b), text.four_digit_year(df.y), text.birthday_format(df.d)).first()
+    assert tuple(row) == (None, None, "other")

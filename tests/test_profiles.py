@@ -152,3 +152,10 @@ def test_identity_clusters_on_stored_tables(spark, data_root):
     got = sorted(tuple(r) for r in profiles.identity_clusters(records).collect())
     assert got == _brute_clusters(pairs)
     assert any(size > 1 for _, _, size in got)
+
+
+def test_identity_clusters_follow_long_chains(spark):
+    """300 made-up emails, each sharing a phone with the next one only."""
+    rows = [(f"p{k:03d}@example.com", f"555{k // 2 if side else 900 + (k + 1) // 2}") for k in range(300) for side in (0, 1)]
+    out = profiles.identity_clusters(spark.createDataFrame(rows, "email string, phone string")).collect()
+    assert {(r["cluster_id"], r["cluster_size"]) for r in out} == {("p000@example.com", 300)}

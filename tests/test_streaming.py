@@ -8,10 +8,12 @@ import os
 import subprocess
 import sys
 
+from strideflow import schemas
 from strideflow.operators import envelopes, graph, risk
 from strideflow.sources.sinks import TopicSink
 from strideflow.sources.tables import read_parquet_stream
 from strideflow.streaming import graph as live
+from strideflow.streaming import state
 from strideflow.streaming.replay import AVAILABLE_NOW, land, run_until_idle
 from tests.builders import b64, envelope, profile, record, records_df, risk_value
 from tests.frames import spark_rows
@@ -65,6 +67,8 @@ spark = build_session("local[2]", shuffle_partitions=2)
 base = tempfile.mkdtemp(prefix="console-test-")
 land(_profile(spark, 0, "fan@example.com"), base + "/in/change")
 land(_score(spark, 0, "fan@example.com", 1.5), base + "/in/risk")
+for k in range(1, 31):
+    land(_score(spark, k, "fan@example.com", k + 0.25), base + "/in/risk")
 print("ROWS", _run_feed(spark, base, console=True).count(), flush=True)
 run_until_idle(consoles.start_risk_console(read_parquet_stream(spark, base + "/in/risk"), trigger=AVAILABLE_NOW))
 run_until_idle(consoles.start_birth_year_console(read_parquet_stream(spark, base + "/in/change"), trigger=AVAILABLE_NOW))
@@ -75,14 +79,15 @@ spark.stop()
 def test_console_sinks_print_every_row():
     """The console sinks print from the JVM, so they run in a process of their own."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    env = dict(os.environ, PYTHONPATH=root)
+    env = dict(os.environ, PYTHONPATH=os.pathsep.join([root, *filter(None, sys.path)]))
     done = subprocess.run([sys.executable, "-c", CONSOLE_SCRIPT], capture_output=True, text=True,
                           env=env, cwd=root, timeout=600)
     out = done.stdout
     assert done.returncode == 0, done.stderr[-2000:]
-    assert "ROWS 1" in out
+    assert "ROWS 31" in out  # more than the console sink prints unless told
     # the graph feed's console copy is untruncated
     assert '{"customer":"fan@example.com","score":"1.5","email":"fan@example.com","birthYear":"1944"}' in out
+    assert all(f'"score":"{k}.25"' in out for k in range(1, 31))
     # the risk and birth-year console feeds
     assert "|fan@example.com|  1.5|" in out
     assert "|fan@example.com|     1944|" in out
@@ -178,3 +183,29 @@ def test_session_boundary_at_exactly_one_gap(spark, tmp_path):
     got = _replay_twice(spark, steps, assessment_sessions, str(tmp_path), schemas.STEP_EVENT, "steps", "ts")
     rows = sorted((r["clicks"], r["assessments"]) for r in got.collect())
     assert rows == [(1, 1), (2, 2)]
+
+
+def _clicks(spark, first_id, assessment, start, count):
+    rows = [(first_id + k, "fan@example.com", assessment, start + dt.timedelta(seconds=k), start + dt.timedelta(seconds=k))
+            for k in range(count)]
+    return spark.createDataFrame(rows, schemas.STEP_EVENT)
+
+
+def test_completion_survives_pauses_late_clicks_and_reuse(spark, tmp_path):
+    """Clicks made up for the test: a long pause, a click after the end, more clicks later."""
+    base, day = str(tmp_path), dt.timedelta(days=1)
+    start = dt.datetime(2026, 3, 2)
+    batches = [
+        _clicks(spark, 0, "paused", start, 15).union(_clicks(spark, 100, "whole", start, 30)),
+        _clicks(spark, 200, "paused", start + 10 * day, 15),
+        _clicks(spark, 300, "whole", start + 10 * day, 30),
+        _clicks(spark, 400, "other", start + 20 * day, 1),
+        _clicks(spark, 500, "other", start + 30 * day, 1),
+    ]
+    for batch in batches:
+        land(batch, f"{base}/in")
+        stream = state.completed_assessment_stream(spark.readStream.schema(schemas.STEP_EVENT).parquet(f"{base}/in"))
+        run_until_idle(stream.writeStream.format("parquet").outputMode("append").option("path", f"{base}/out")
+                       .option("checkpointLocation", f"{base}/ckpt").trigger(**AVAILABLE_NOW).start())
+    got = sorted((r["assessment_id"], r["completed_at"]) for r in spark.read.parquet(f"{base}/out").collect())
+    assert got == [("paused", start + 10 * day + dt.timedelta(seconds=14)), ("whole", start + dt.timedelta(seconds=29))]
