@@ -58,7 +58,7 @@ class Texts:
 
     def picked(self, length: int) -> tuple[np.ndarray, int, int]:
         """(picked positions, period, bytes that follow a picked position for sure)."""
-        period, cover = difference_cover(3 * length // 4 + 8)
+        period, cover = difference_cover(length // 3)
         sizes = np.diff(self.offsets)
         rounds = -(-sizes // period)
         starts = np.repeat(self.offsets[:-1], rounds)
@@ -115,6 +115,17 @@ def _undecided(texts: Texts, length: int, near: np.ndarray, far: np.ndarray) ->
     return names[before]
 
 
+def _stored(names: np.ndarray) -> bytes:
+    """Sorted names as the bytes of their differences, highest bytes together:
+    those are zero and take no room in a compressed shuffle."""
+    return np.diff(names, prepend=_U(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _loaded(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(_U).ravel(), dtype=_U)
+
+
 def _passed(block: int, names: np.ndarray, buckets: int) -> pa.Table:
     """Names by bucket, sorted, at most twice each."""
     names = np.sort(names)
@@ -123,33 +134,33 @@ def _passed(block: int, names: np.ndarray, buckets: int) -> pa.Table:
     cuts = np.append(np.searchsorted(names, np.arange(buckets, dtype=_U) << shift), len(names))
     used = np.flatnonzero(np.diff(cuts))
     return pa.table({"bucket": pa.array(used, pa.int32()), "block": pa.array(np.full(len(used), block), pa.int32()),
-                     "names": pa.array([names[cuts[b]:cuts[b + 1]].tobytes() for b in used], pa.binary())})
+                     "names": pa.array([_stored(names[cuts[b]:cuts[b + 1]]) for b in used], pa.binary())})
 
 
 def _sort_bucket(table: pa.Table) -> pa.Table:
     """The names that occur twice in a bucket, for each block that has them."""
-    parts = [np.frombuffer(n.as_py(), _U) for n in table.column("names")]
+    parts = [_loaded(n.as_py()) for n in table.column("names")]
     names = np.sort(np.concatenate(parts))
     repeated = np.unique(names[1:][names[1:] == names[:-1]])
     found = [np.unique(p[_shared(p, repeated)]) for p in parts]
     kept = [i for i, f in enumerate(found) if len(f)]
     return pa.table({"block": table.column("block").take(pa.array(kept, pa.int64())).combine_chunks(),
-                     "names": pa.array([found[i].tobytes() for i in kept], pa.binary())})
+                     "names": pa.array([_stored(found[i]) for i in kept], pa.binary())})
 
 
 def _wanted_in_bucket(table: pa.Table) -> pa.Table:
     """The names that some block asks for (rows of block -1), for each block that has them."""
-    parts = [np.frombuffer(n.as_py(), _U) for n in table.column("names")]
+    parts = [_loaded(n.as_py()) for n in table.column("names")]
     blocks = table.column("block").to_pylist()
     wanted = np.unique(np.concatenate([np.zeros(0, _U), *(p for p, b in zip(parts, blocks) if b < 0)]))
     found = [(b, np.unique(p[_shared(p, wanted)])) for p, b in zip(parts, blocks) if b >= 0]
     return pa.table({"block": pa.array([b for b, f in found if len(f)], pa.int32()),
-                     "names": pa.array([f.tobytes() for _, f in found if len(f)], pa.binary())})
+                     "names": pa.array([_stored(f) for _, f in found if len(f)], pa.binary())})
 
 
 def _gathered(table: pa.Table, step: int) -> np.ndarray:
     own = table.filter(pc.equal(table.column("step"), step)).column("names")
-    return np.sort(np.concatenate([np.zeros(0, _U), *(np.frombuffer(n.as_py(), _U) for n in own)]))
+    return np.sort(np.concatenate([np.zeros(0, _U), *(_loaded(n.as_py()) for n in own)]))
 
 
 def remove_repeats(documents: DataFrame, length: int, digest_only: bool = False) -> DataFrame:
