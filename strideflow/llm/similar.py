@@ -2,10 +2,14 @@
 
 Jaccard distance is a metric, and unrelated documents are all at distance 1
 from each other, so documents themselves cannot serve as the first pivots.
-Instead, the space of shingles is divided in parts, and what a document has in
-one part is a pivot. Linked documents differ in so few shingles that at least
-one part is the same, so they meet at a pivot, and documents connected by common
-pivots form a region. Within a region documents are the pivots: each document
+Single shingles do: each document belongs to the cells of its rarest shingles,
+as many as guarantee that linked documents meet in one. Most texts have enough
+shingles that nobody shares, and belong to no cell at all. Documents connected
+by common cells form a region.
+
+Within a region documents are the pivots. A large region is first compared with
+one central document; what is linked with it needs no links among itself, and
+only the rest meets the whole region, in blocks. Within a block each document
 belongs to the cell of its nearest pivot, the triangle inequality tells which
 other cells it may have a link in, and cells are joined in the same way until
 they are small.
@@ -13,12 +17,8 @@ they are small.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,56 +26,14 @@ from strideflow.llm.tables import written
 from strideflow.llm.textbytes import mix, shingles, text_slices
 from strideflow.operators.components import connected_components
 
-HELD = 2_000_000  # pivots that a task holds before it passes them on
+PARCEL_BYTES = 4 << 20  # text of the documents whose shingles are counted together
+RANGE_BYTES = 6 << 20  # text whose shingles fall in one range of hashes, about a million
 UNIT_SHINGLES = 250_000  # shingles of a block of a region
 CELL = 64  # documents compared without further pivots
 PIVOTS = 8
 _U = np.uint64
 
 
-@lru_cache(maxsize=4)
-def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first size, parts, empty parts allowed) for each class of set sizes.
-
-    Sets that reach ``percent`` similarity lie in the same or in neighbouring
-    classes. Up to the largest size of a class they differ in at most
-    ``parts - allowed - 1`` shingles, so one part that is not empty is the same
-    in both, unless both have more than ``allowed`` empty parts.
-    """
-    first = [1]
-    while first[-1] < 1 << 40:
-        first.append(max(-(-first[-1] * 100 // percent), first[-1] + 1))
-    edges = np.array(first, np.int64)
-    differ = 2 * (edges[1:] - 1) * (100 - percent) // (100 + percent)
-    allowed = differ // 10 + 3
-    return edges[:-1], differ + 1 + allowed, allowed
-
-
-def pivots(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(pivot, set number) for all sets ``hashes[bounds[i]:bounds[i + 1]]``."""
-    sizes = np.diff(bounds)
-    first, parts, allowed = size_classes(percent)
-    own = np.searchsorted(first, np.maximum(sizes, 1), side="right") - 1
-    found, owners = [], []
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    total = np.zeros(len(hashes) + 1, _U)
-    np.cumsum(mix(hashes), out=total[1:])
-    sparse = np.zeros(len(sizes), bool)
-    for group in (own, own + 1):  # as the larger and as the smaller of two
-        count = parts[group]
-        part = (hashes >> _U(32)) * count.astype(_U)[owner] >> _U(32)  # rises with the sorted hashes
-        starts = np.flatnonzero(np.concatenate([np.ones(min(len(part), 1), bool), (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])]))
-        sums = total[np.append(starts[1:], len(part))] - total[starts]
-        found.append(mix(sums + part[starts] * _U(0x9E3779B97F4A7C15) + group[owner[starts]].astype(_U) * _U(0xC2B2AE3D27D4EB4F)))
-        owners.append(owner[starts])
-        sparse |= (count - np.bincount(owners[-1], minlength=len(sizes)) > allowed[group]) & (sizes > 0)
-    # Sets with many empty parts also meet at single shingles: the smallest ones,
-    # of which similar sets share one at least.
-    place = np.arange(len(hashes)) - bounds[:-1][owner]
-    kept = sparse[owner] & (place <= sizes[owner] - (sizes[owner] * percent + 99) // 100)
-    return np.concatenate([*found, mix(hashes[kept] + _U(99))]), np.concatenate([*owners, owner[kept]])
-
-
 def _meet(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Link all ids of a key to the smallest: (links a, links b, distinct keys, their smallest ids)."""
     order = np.lexsort((ids, keys))
@@ -106,85 +64,85 @@ def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[moved], nodes[label[moved]]
 
 
-_ROWS = "bucket int, doc_id long, other long, n long, keys binary, ids binary"
-_FIELDS = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("other", pa.int64()), ("n", pa.int64()),
-                     ("keys", pa.binary()), ("ids", pa.binary())])
-
+def _parcel_shingles(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingle hashes of all texts of a parcel, and the bounds of each text's."""
+    hashes, sizes = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
+    for _, _, raw, offsets in text_slices(texts):
+        found, bounds = shingles(raw, offsets, width)
+        hashes.append(found)
+        sizes.append(np.diff(bounds))
+    return np.concatenate(hashes), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int64)
 
-def _six_bytes(values: np.ndarray) -> bytes:
-    return values.astype(np.uint32).tobytes() + (values >> _U(32)).astype(np.uint16).tobytes()
 
-
-def _from_six_bytes(data: bytes) -> np.ndarray:
-    size = len(data) // 6
-    return np.frombuffer(data, np.uint32, size) + (np.frombuffer(data, np.uint16, size, 4 * size).astype(_U) << _U(32))
-
-
-def _rows(**columns) -> pa.RecordBatch:
-    size = len(next(iter(columns.values())))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in _FIELDS], schema=_FIELDS)
+def _rarest(hashes: np.ndarray, bounds: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
+    """Which shingles are pivots: so many of each set's rarest that two sets with
+    ``percent`` similarity have one in common. ``rarity`` must be the same
+    wherever a shingle occurs; 0 marks one that no other document has."""
+    sizes = np.diff(bounds)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((hashes, rarity, owner))
+    place = np.empty(len(hashes), np.int64)
+    place[order] = np.arange(len(hashes)) - bounds[:-1][owner]
+    return (place <= sizes[owner] - (sizes[owner] * percent + 99) // 100) & (rarity > 0)
 
 
 def _sketches(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows of three kinds: documents (doc_id, n, other: hash of the set), candidate
-    links (doc_id, other), both without n and keys where they don't apply."""
-    buckets = 1 << max(documents.rdd.getNumPartitions() - 1, 3).bit_length()
-    shift = _U(64 - buckets.bit_length() + 1)
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, held = [], [], 0
-
-        def passed() -> Iterator[pa.RecordBatch]:
-            a, b, key, least = _meet(np.concatenate(keys), np.concatenate(ids))
-            a, b = stars(a, b)
-            yield _rows(bucket=a % buckets, doc_id=a, other=b)
-            edges = np.searchsorted(key, np.arange(buckets, dtype=_U) << shift)
-            cuts = list(zip(edges.tolist(), [*edges[1:].tolist(), len(key)]))
-            short = key >> (shift - _U(48))  # 48 bits in a bucket tell pivots apart; links are measured later
-            used = [i for i, (x, y) in enumerate(cuts) if x < y]
-            yield _rows(bucket=used, keys=[_six_bytes(short[x:y]) for x, y in cuts if x < y],
-                        ids=[least[x:y].tobytes() for x, y in cuts if x < y])
-
-        for batch in batches:
-            names = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-            for a, b, raw, offsets in text_slices(batch.column("text")):
-                hashes, bounds = shingles(raw, offsets, width)
-                total = np.zeros(len(hashes) + 1, _U)
-                np.cumsum(mix(hashes ^ _U(0x5555)), out=total[1:])
-                whole = mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(_U))
-                yield _rows(bucket=names[a:b] % buckets, doc_id=names[a:b], other=whole.view(np.int64), n=np.diff(bounds))
-                found, owner = pivots(hashes, bounds, percent)
-                keys.append(found)
-                ids.append(names[a:b][owner])
-                held += len(found)
-                if held > HELD:
-                    yield from passed()
-                    keys, ids, held = [], [], 0
-        if held:
-            yield from passed()
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, keys, ids = None, [], []
-        done = lambda: stars(*_meet(np.concatenate(keys), np.concatenate(ids))[:2])
-        for batch in batches:
-            plain = batch.filter(pc.is_null(batch.column("keys")))
-            yield pa.RecordBatch.from_arrays([plain.column(c) for c in ("doc_id", "other", "n")], names=["doc_id", "other", "n"])
-            packed = batch.filter(pc.is_valid(batch.column("keys")))
-            for i in range(packed.num_rows):
-                if (now := packed.column("bucket")[i].as_py()) != bucket and keys:
-                    a, b = done()
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], names=["doc_id", "other", "n"])
-                    keys, ids = [], []
-                bucket = now
-                keys.append(_from_six_bytes(packed.column("keys")[i].as_py()))
-                ids.append(np.frombuffer(packed.column("ids")[i].as_py(), np.int64))
-        if keys:
-            a, b = done()
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], names=["doc_id", "other", "n"])
-
-    dealt = documents.mapInArrow(sketch, _ROWS).repartition(buckets, "bucket").sortWithinPartitions("bucket")
-    return written(dealt.mapInArrow(meet, "doc_id long, other long, n long"), "sketches")
+    """Rows (kind, doc_id, other, n) of three kinds: "set" has a hash of the
+    document's set and its size, "link" two documents with a common pivot, and
+    "pivot" a pivot and a document that has it.
+
+    How many documents have a shingle is counted over all of them: parcels of
+    documents send their shingles to ranges of hashes, which answer with counts.
+    """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parcels = size // PARCEL_BYTES + 1
+    bits = max((size // RANGE_BYTES).bit_length(), 1)
+    texts = documents.withColumn("parcel", F.pmod(F.xxhash64("doc_id"), F.lit(parcels)))
+
+    def ask(parcel: pa.Table) -> pa.Table:
+        values, counts = np.unique(_parcel_shingles(parcel.column("text"), width)[0], return_counts=True)
+        edges = np.searchsorted(values >> _U(64 - bits), np.arange((1 << bits) + 1, dtype=_U))
+        used = np.flatnonzero(np.diff(edges))
+        # 24 bits in a range nearly always tell shingles apart; a mix-up only makes one look less rare.
+        short = (values >> _U(40 - bits)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+        few = np.minimum(counts, 255).astype(np.uint8)
+        return pa.table({
+            "parcel": pa.array(np.full(len(used), parcel.column("parcel")[0].as_py()), pa.int64()), "range": pa.array(used, pa.int64()),
+            "shingles": pa.array([short[edges[i]:edges[i + 1]].tobytes() for i in used], pa.binary()),
+            "counts": pa.array([few[edges[i]:edges[i + 1]].tobytes() for i in used], pa.binary())})
+
+    def answer(asked: pa.Table) -> pa.Table:
+        three = np.frombuffer(b"".join(asked.column("shingles").to_pylist()), np.uint8).reshape(-1, 3).astype(np.uint32)
+        counts = np.frombuffer(b"".join(asked.column("counts").to_pylist()), np.uint8)
+        _, at = np.unique(three[:, 0] | three[:, 1] << 8 | three[:, 2] << 16, return_inverse=True)
+        known = np.minimum(np.round(8 * np.log2(np.bincount(at, counts))), 255).astype(np.uint8)[at]
+        edges = np.concatenate([[0], np.cumsum([len(c) for c in asked.column("counts").to_pylist()])])
+        return pa.table({"parcel": asked.column("parcel"), "range": asked.column("range"),
+                         "rarity": pa.array([known[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())})
+
+    def choose(parcel: pa.Table, answers: pa.Table) -> pa.Table:
+        ids = parcel.column("doc_id").to_numpy()
+        hashes, bounds = _parcel_shingles(parcel.column("text"), width)
+        rarity = np.frombuffer(b"".join(answers.sort_by("range").column("rarity").to_pylist()), np.uint8)
+        rarity = rarity[np.unique(hashes, return_inverse=True)[1]]
+        total = np.zeros(len(hashes) + 1, _U)
+        np.cumsum(mix(hashes ^ _U(0x5555)), out=total[1:])
+        sizes = np.diff(bounds)
+        whole = mix(total[bounds[1:]] - total[bounds[:-1]] + sizes.astype(_U)).view(np.int64)
+        pivot = _rarest(hashes, bounds, rarity, percent)
+        a, b, keys, least = _meet(hashes[pivot], np.repeat(ids, sizes)[pivot])
+        a, b = stars(a, b)
+        return pa.table({
+            "kind": pa.array(["set"] * len(ids) + ["link"] * len(a) + ["pivot"] * len(keys), pa.string()),
+            "doc_id": np.concatenate([ids, a, least]).astype(np.int64),
+            "other": np.concatenate([whole, b, keys.view(np.int64)]).astype(np.int64),
+            "n": np.concatenate([sizes, np.zeros(len(a) + len(keys), np.int64)])})
+
+    asked = texts.groupBy("parcel").applyInArrow(ask, "parcel long, range long, shingles binary, counts binary")
+    answers = asked.groupBy("range").applyInArrow(answer, "parcel long, range long, rarity binary")
+    chosen = texts.groupBy("parcel").cogroup(answers.groupBy("parcel")).applyInArrow(
+        choose, "kind string, doc_id long, other long, n long")
+    return written(chosen, "sketches")
 
 
 class Region:
@@ -248,16 +206,17 @@ def similar_documents(documents: DataFrame, width: int, percent: int) -> DataFra
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     sketches = _sketches(rows, width, percent)
     # Equal sets count as one document, the one with the smallest id.
-    known = sketches.where("n is not null").withColumnRenamed("other", "whole")
+    known = sketches.where("kind = 'set'").select("doc_id", F.col("other").alias("whole"), "n")
     classes = known.where("n > 0").groupBy("whole", "n").agg(F.min("doc_id").alias("first"))
-    firsts = classes.select(F.col("first").alias("node"), "n")
-    regions = connected_components(sketches.where("n is null").select("doc_id", "other"))
-    members = written(regions.join(firsts, "node"), "members")
+    pivots = sketches.where("kind = 'pivot'").select("doc_id", F.col("other").alias("pivot"))
+    least = pivots.groupBy("pivot").agg(F.min("doc_id").alias("least"), F.count("*").alias("parcels")).where("parcels > 1")
+    met = pivots.join(least, "pivot").where("doc_id != least").select("doc_id", "least")
+    regions = connected_components(sketches.where("kind = 'link'").select("doc_id", "other").union(met))
+    members = written(regions.join(classes.select(F.col("first").alias("node"), "n"), "node"), "members")
     shared = members.groupBy("component").agg(
         F.count("*").alias("members"), F.floor(F.sum("n") / UNIT_SHINGLES + 1).cast("int").alias("blocks")).where("members > 1")
-    links = _region_links(members.join(shared, "component").select(F.col("node").alias("doc_id"), "component", "blocks").join(rows, "doc_id"),
-                          width, percent)
-    same = connected_components(links).withColumnRenamed("node", "first")
+    texts = members.join(shared, "component").select(F.col("node").alias("doc_id"), "component", "blocks", "n").join(rows, "doc_id")
+    same = connected_components(_region_links(written(texts, "regions"), width, percent)).withColumnRenamed("node", "first")
     labels = classes.join(same, "first", "left").select("whole", "n", F.coalesce("component", "first").alias("label"))
     return known.join(labels, ["whole", "n"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("label", "doc_id").alias("component_id"))
@@ -265,32 +224,49 @@ def similar_documents(documents: DataFrame, width: int, percent: int) -> DataFra
 
 def _region_links(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that connect what is linked within each component of rows
-    (doc_id, component, blocks, text).
-
-    Large regions are cut into blocks, and every two blocks are joined on their own.
-    """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b, raw, offsets in text_slices(batch.column("text")):
-                hashes, bounds = shingles(raw, offsets, width)
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c)[a:b] for c in ("doc_id", "component", "blocks")),
-                     pa.array([hashes[x:y].tobytes() for x, y in zip(bounds[:-1], bounds[1:])], pa.binary())],
-                    names=["doc_id", "component", "blocks", "shingles"])
-
-    sets = texts.select("doc_id", "component", "blocks", "text").mapInArrow(
-        cut, "doc_id long, component long, blocks int, shingles binary")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    units = sets.withColumn("own", own).withColumn("with", each).select(
-        "doc_id", "component", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"), "shingles")
+    (doc_id, component, blocks, n, text). The document that names the component
+    is its centre."""
+    def region(table: pa.Table) -> tuple[np.ndarray, Region]:
+        hashes, bounds = _parcel_shingles(table.column("text"), width)
+        return table.column("doc_id").to_numpy(), Region([hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])], percent)
+
+    def near(table: pa.Table) -> pa.Table:
+        ids, block = region(table)
+        centre = np.flatnonzero(ids == table.column("component")[0].as_py())[:1]
+        block.compare(np.arange(len(ids)), centre)
+        linked = np.zeros(len(ids), bool)
+        linked[[row for _, row in block.links]] = True
+        linked[centre] = True
+        return pa.table({"doc_id": ids, "component": table.column("component"), "linked": linked})
 
     def link(table: pa.Table) -> pa.Table:
-        ids = table.column("doc_id").to_numpy()
-        region = Region([np.frombuffer(s.as_py(), _U) for s in table.column("shingles")], percent)
-        region.join(np.argsort(region.sizes, kind="stable"))
-        pairs = np.array(region.links, np.int64).reshape(-1, 2)
+        ids, block = region(table)
+        block.join(np.argsort(block.sizes, kind="stable"))
+        pairs = np.array(block.links, np.int64).reshape(-1, 2)
         same, least = stars(ids[pairs[:, 0]], ids[pairs[:, 1]])
         return pa.table({"a": same, "b": least})
 
-    return units.groupBy("component", "low", "high").applyInArrow(link, "a long, b long")
+    def block_of(count: str, seed: int):
+        return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col(count)).cast("int")
+
+    def upto(count: str):
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    large = texts.where("blocks > 1")
+    with_centre = large.withColumn("block", F.explode(
+        F.when(F.col("doc_id") == F.col("component"), upto("blocks")).otherwise(F.array(block_of("blocks", 0)))))
+    central = written(with_centre.groupBy("component", "block").applyInArrow(
+        near, "doc_id long, component long, linked boolean").distinct(), "central")
+    # What is not linked with the centre meets all of its region.
+    left = large.join(central.where("not linked").select("doc_id"), "doc_id", "left_semi").groupBy("component").agg(
+        F.floor(F.sum("n") / UNIT_SHINGLES + 1).cast("int").alias("rest"))
+    rest = large.join(left, "component").join(central.select("doc_id", "linked"), "doc_id")
+    small = texts.where("blocks = 1").withColumns({"rest": F.lit(1), "linked": F.lit(False)})
+    own, own_rest = block_of("blocks", 0), block_of("rest", 1)
+    cells = F.array_distinct(F.concat(
+        F.transform(upto("rest"), lambda i: F.struct(i.alias("i"), own.alias("j"))),
+        F.transform(F.when(F.col("linked"), F.array().cast("array<int>")).otherwise(upto("blocks")),
+                    lambda j: F.struct(own_rest.alias("i"), j.alias("j")))))
+    units = small.unionByName(rest).select("doc_id", "component", "text", F.explode(cells).alias("cell"))
+    links = units.select("doc_id", "component", "text", "cell.i", "cell.j").groupBy("component", "i", "j").applyInArrow(link, "a long, b long")
+    return links.union(central.where("linked").select("doc_id", "component"))
