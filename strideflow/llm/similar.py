@@ -29,6 +29,7 @@ from strideflow.operators.components import connected_components
 PARCEL_BYTES = 4 << 20  # text of the documents whose shingles are counted together
 RANGE_BYTES = 6 << 20  # text whose shingles fall in one range of hashes, about a million
 UNIT_SHINGLES = 250_000  # shingles of a block of a region
+SENT_IDS = 4_000_000  # document ids sent to every executor at most, 32 MB
 CELL = 64  # documents compared without further pivots
 PIVOTS = 8
 _U = np.uint64
@@ -215,7 +216,10 @@ def similar_documents(documents: DataFrame, width: int, percent: int) -> DataFra
     members = written(regions.join(classes.select(F.col("first").alias("node"), "n"), "node"), "members")
     shared = members.groupBy("component").agg(
         F.count("*").alias("members"), F.floor(F.sum("n") / UNIT_SHINGLES + 1).cast("int").alias("blocks")).where("members > 1")
-    texts = members.join(shared, "component").select(F.col("node").alias("doc_id"), "component", "blocks", "n").join(rows, "doc_id")
+    placed = members.join(shared, "component").select(F.col("node").alias("doc_id"), "component", "blocks", "n")
+    if members.count() <= SENT_IDS:  # few texts are in a region: pick them out before any shuffle
+        rows = rows.join(F.broadcast(members.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
+    texts = placed.join(rows, "doc_id")
     same = connected_components(_region_links(written(texts, "regions"), width, percent)).withColumnRenamed("node", "first")
     labels = classes.join(same, "first", "left").select("whole", "n", F.coalesce("component", "first").alias("label"))
     return known.join(labels, ["whole", "n"], "left").select(
