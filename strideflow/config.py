@@ -43,14 +43,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (or set
     with ``SparkContext.setCheckpointDir``), which every executor can reach.
-    Only when neither is set, as in local runs and tests, a fresh local
-    folder is created and registered as the checkpoint folder.
+    Only when neither is set and the session is local, a fresh local folder is
+    created and registered as the checkpoint folder; on a cluster that is an
+    error, as other machines could not read it.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if sc.master != "local" and not sc.master.startswith("local["):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
             root = tempfile.mkdtemp(prefix="strideflow-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

@@ -20,8 +20,13 @@ def four_digit_year(text: Column) -> Column:
 
 
 def email_norm(email: Column) -> Column:
-    """Email without surrounding spaces, tabs, CR and LF, lower-cased."""
-    return F.lower(F.regexp_replace(email, r"\A[ \t\r\n]+|[ \t\r\n]+\z", ""))
+    """Email without surrounding spaces, tabs, CR and LF, lower-cased letter by letter.
+
+    ``lower`` treats two letters by more than themselves: a sigma at the end of
+    a word, and the dotted capital I, which becomes two characters.
+    """
+    trimmed = F.regexp_replace(email, r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
+    return F.lower(F.translate(trimmed, "Σİ", "σi"))
 
 
 def birthday_format(birth_day: Column) -> Column:

@@ -9,33 +9,38 @@ from strideflow.functions.text import birthday_format, email_norm
 from strideflow.functions.timefmt import hour_bucket
 from strideflow.operators.components import connected_components
 from strideflow.operators.sequence import previous_value, running_sum
-from strideflow.operators.upsert import upsert_latest
+from strideflow.operators.upsert import fold_latest, unapplied
 
 CONTENT = ["customerName", "phone", "birthDay"]
 CHANGE_ORDER = ["timestamp", "partition", "offset"]
+RECORD_ID = ["partition", "offset"]
 
 
-def merge_profiles(state: DataFrame | None, ledger: DataFrame | None,
-                   records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert profile records into the one-profile-per-email table.
+def fold_profiles(state: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """The one-profile-per-email table after profile records that it does not hold yet.
 
     The latest record by (timestamp, partition, offset) replaces the email's
     profile as a whole, null fields included; ``versions`` counts the email's
-    records.  Records already applied (by partition and offset) are skipped.
+    records.
     """
-    new_state, new_ledger = upsert_latest(
+    return fold_latest(
         None if state is None else state.withColumnRenamed("updated_at", "timestamp"),
-        ledger, records, key="email", order=CHANGE_ORDER,
-        values=["customerName", "phone", "birthDay", "birthYear"],
-        record_id=["partition", "offset"], count_name="versions")
-    return new_state.withColumnRenamed("timestamp", "updated_at"), new_ledger
+        fresh, key="email", order=CHANGE_ORDER, values=["customerName", "phone", "birthDay", "birthYear"],
+        count_name="versions").withColumnRenamed("timestamp", "updated_at")
+
+
+def merge_profiles(state: DataFrame | None, ledger: DataFrame | None,
+                   records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert profile records, skipping those already applied (by partition and offset)."""
+    fresh = unapplied(records, ledger, RECORD_ID)
+    applied = fresh.select(*RECORD_ID)
+    return fold_profiles(state, fresh), applied if ledger is None else ledger.unionByName(applied)
 
 
 def current_profiles(records: DataFrame) -> DataFrame:
-    """One current profile per exact email from all profile records."""
-    state, _ = merge_profiles(None, None, records)
-    return state.select("email", "customerName", "phone", "birthDay", "birthYear",
-                        "updated_at", "versions")
+    """One current profile per exact email from all profile records, in one shuffle."""
+    return fold_profiles(None, records).select("email", "customerName", "phone", "birthDay", "birthYear",
+                                               "updated_at", "versions")
 
 
 def profile_history(records: DataFrame) -> DataFrame:

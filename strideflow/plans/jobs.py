@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strideflow.operators import assessments, envelopes, profiles, records, risk
-from strideflow.operators.upsert import upsert_latest
+from strideflow.operators.upsert import fold_latest, unapplied
 from strideflow.sources import tables, versioned
 from strideflow.sources.sinks import write_table
 
@@ -57,36 +57,30 @@ def write_profile_history(spark: SparkSession, base_dir: str, out: str) -> None:
 
 
 def merge_profile_records(spark: SparkSession, batch: DataFrame, table_dir: str) -> int:
-    """Upsert a batch of change records into the current-profile table; return the new version."""
-    state = versioned.read_latest(spark, f"{table_dir}/profiles")
-    ledger = versioned.read_latest(spark, f"{table_dir}/applied")
-    new_state, new_ledger = profiles.merge_profiles(state, ledger, envelopes.profile_records(batch))
-    version = versioned.write_next(new_state, f"{table_dir}/profiles")
-    versioned.write_next(new_ledger, f"{table_dir}/applied")
-    return version
+    """Upsert a batch of change records into the current-profile table; return the new version.
+
+    The table and the ids of the batch's records are committed together, so a
+    merge that stopped halfway can be repeated.
+    """
+    fresh = unapplied(envelopes.profile_records(batch), versioned.read_all(spark, table_dir, "applied"), profiles.RECORD_ID)
+    state = profiles.fold_profiles(current_profile_table(spark, table_dir), fresh)
+    return versioned.write_next(spark, table_dir, {"profiles": state, "applied": fresh.select(*profiles.RECORD_ID)})
 
 
 def merge_risk_records(spark: SparkSession, batch: DataFrame, table_dir: str) -> int:
-    """Upsert a batch of risk records into the latest-score-per-customer table."""
-    state = versioned.read_latest(spark, f"{table_dir}/latest")
-    ledger = versioned.read_latest(spark, f"{table_dir}/applied")
-    if state is not None:
-        state = state.withColumnRenamed("events", "n")
-    new_state, new_ledger = upsert_latest(
-        state, ledger, risk.valid_risk_events(batch), key="customer",
-        order=["risk_ts", "timestamp", "partition", "offset"], values=["score"],
-        record_id=["partition", "offset"], count_name="n")
-    version = versioned.write_next(new_state.withColumnRenamed("n", "events"), f"{table_dir}/latest")
-    versioned.write_next(new_ledger, f"{table_dir}/applied")
-    return version
+    """Upsert a batch of risk records into the latest-score-per-customer table, as profiles are."""
+    fresh = unapplied(risk.valid_risk_events(batch), versioned.read_all(spark, table_dir, "applied"), profiles.RECORD_ID)
+    state = fold_latest(versioned.read_latest(spark, table_dir, "latest"), fresh, key="customer",
+                        order=["risk_ts", "timestamp", "partition", "offset"], values=["score"], count_name="events")
+    return versioned.write_next(spark, table_dir, {"latest": state, "applied": fresh.select(*profiles.RECORD_ID)})
 
 
 def current_profile_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The latest version of the current-profile table."""
-    return versioned.read_latest(spark, f"{table_dir}/profiles")
+    return versioned.read_latest(spark, table_dir, "profiles")
 
 
 def latest_risk_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The latest version of the latest-score table."""
-    t = versioned.read_latest(spark, f"{table_dir}/latest")
+    t = versioned.read_latest(spark, table_dir, "latest")
     return None if t is None else t.select("customer", "score", "risk_ts", "events")

@@ -1,12 +1,15 @@
-"""Parquet tables kept as numbered versions: each write is a new complete folder.
+"""Tables kept as numbered versions whose parts change together.
 
-A version counts once its ``_SUCCESS`` marker exists, so readers never see
-a half-written table, and a failed write is simply retried under the same
-number.  Used for the upserted profile and latest-score tables.
+Every write goes to a folder of its own, and its parts count only once the
+folder holds a ``_SUCCESS`` marker, which is created last. So readers see all
+parts of a version or none, and a write that stopped halfway leaves the table as
+it was. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,28 +19,38 @@ def _fs(spark: SparkSession, folder: str):
     return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def versions(spark: SparkSession, folder: str) -> list[int]:
-    """Committed version numbers under ``folder``, ascending."""
+def versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """(number, folder) of every committed version, oldest first."""
     jvm, path, fs = _fs(spark, folder)
     if not fs.exists(path):
         return []
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
+        if name.startswith("version-") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append((int(name.split("-")[1]), f"{folder}/{name}"))
     return sorted(out)
 
 
-def read_latest(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The newest committed version, or None for a table not yet written."""
-    vs = versions(spark, folder)
-    return spark.read.parquet(f"{folder}/v={vs[-1]}") if vs else None
+def read_latest(spark: SparkSession, folder: str, part: str) -> DataFrame | None:
+    """A part of the newest version, or None for a table not yet written."""
+    found = versions(spark, folder)
+    return spark.read.parquet(f"{found[-1][1]}/{part}") if found else None
+
+
+def read_all(spark: SparkSession, folder: str, part: str) -> DataFrame | None:
+    """The rows that all versions together have in a part, or None."""
+    found = versions(spark, folder)
+    return spark.read.parquet(*[f"{version}/{part}" for _, version in found]) if found else None
 
 
-def write_next(df: DataFrame, folder: str) -> int:
-    """Write ``df`` as the next version and return its number."""
-    vs = versions(df.sparkSession, folder)
-    number = (vs[-1] + 1) if vs else 1
-    df.write.mode("overwrite").parquet(f"{folder}/v={number}")
+def write_next(spark: SparkSession, folder: str, parts: dict[str, DataFrame]) -> int:
+    """Write all parts of the next version, commit them at once and return its number."""
+    found = versions(spark, folder)
+    number = found[-1][0] + 1 if found else 1
+    target = f"{folder}/version-{number}-{uuid.uuid4().hex[:12]}"
+    for name, rows in parts.items():
+        rows.write.parquet(f"{target}/{name}")
+    _, marker, fs = _fs(spark, f"{target}/_SUCCESS")
+    fs.create(marker, False).close()
     return number

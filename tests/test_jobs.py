@@ -1,5 +1,7 @@
 """Writing jobs and keyed upserts over the stored tables."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from strideflow.operators import envelopes, profiles, risk
@@ -32,6 +34,29 @@ def test_latest_risk_table_is_order_free(spark, data_root, tmp_path):
     assert spark_rows(jobs.latest_risk_table(spark, table)) == spark_rows(want)
 
 
+@pytest.mark.parametrize("merge,read,source", [
+    (jobs.merge_profile_records, jobs.current_profile_table, tables.change_log),
+    (jobs.merge_risk_records, jobs.latest_risk_table, tables.risk_feed)])
+def test_a_merge_stopped_between_its_writes_can_be_repeated(spark, data_root, tmp_path, monkeypatch, merge, read, source):
+    records = source(spark, f"{data_root}/sf0.001")
+    parts = [records.where("partition = 0"), records.where("partition <> 0")]
+    for batch in parts:
+        merge(spark, batch, str(tmp_path / "whole"))
+    merge(spark, parts[0], str(tmp_path / "stopped"))
+    write = DataFrameWriter.parquet
+
+    def stop(self, path, *args, **kwargs):
+        if path.endswith("/applied"):
+            raise OSError("stopped by the test")
+        write(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(DataFrameWriter, "parquet", stop)
+        merge(spark, parts[1], str(tmp_path / "stopped"))
+    merge(spark, parts[1], str(tmp_path / "stopped"))
+    assert spark_rows(read(spark, str(tmp_path / "stopped"))) == spark_rows(read(spark, str(tmp_path / "whole")))
+
+
 def test_written_tables(spark, data_root, tmp_path):
     base = f"{data_root}/sf0.001"
     jobs.write_change_log_dedup(spark, base, str(tmp_path / "dedup"))

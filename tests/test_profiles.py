@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from strideflow.config import checkpoint_root
+from strideflow.functions.text import email_norm
 from strideflow.operators import profiles
 from strideflow.operators.upsert import upsert_latest
 from strideflow.plans import combined, feeds, reference, risk
@@ -159,3 +160,8 @@ def test_identity_clusters_follow_long_chains(spark):
     rows = [(f"p{k:03d}@example.com", f"555{k // 2 if side else 900 + (k + 1) // 2}") for k in range(300) for side in (0, 1)]
     out = profiles.identity_clusters(spark.createDataFrame(rows, "email string, phone string")).collect()
     assert {(r["cluster_id"], r["cluster_size"]) for r in out} == {("p000@example.com", 300)}
+
+
+def test_emails_are_lower_cased_letter_by_letter(spark):
+    df = spark.createDataFrame([("ΝΙΚΟΣ@x.gr ",), ("νικοσ@x.gr",), ("İ@x.tr",), (None,)], "email string")
+    assert [r[0] for r in df.select(email_norm("email")).collect()] == ["νικοσ@x.gr", "νικοσ@x.gr", "i@x.tr", None]
