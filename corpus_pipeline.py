@@ -46,8 +46,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack what is left."""
-    return queries.pack_documents(docs)
+    """Tokenize and pack what is left. The ids of a sequence are those of its
+    pieces in order of offset, as little-endian 32-bit numbers."""
+    return queries.pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
