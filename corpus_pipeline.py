@@ -18,6 +18,19 @@ SIMILAR_PERCENT = 80
 REPEATED_BYTES = 200  # passages of fifty words are longer
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number that is never null or repeated and keeps the order of doc_id.
+
+    It is doc_id itself where no row lacks or shares one. Else the rows are
+    counted, nulls last, and written, so that every later read finds the same numbers.
+    """
+    unfit = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if unfit.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    ordered = docs.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "_row")
+    return written(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those unlike every labelled language."""
     profiles = languages.fit_language_profiles(docs.select("doc_id", "text", "lang"))
@@ -33,16 +46,19 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones."""
-    groups = similar.similar_documents(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    groups = similar.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), SHINGLE_WORDS, SIMILAR_PERCENT)
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts. Letters cut in
     two go too; a document may end up empty, and a null text does."""
-    kept = repeats.remove_repeats(docs, REPEATED_BYTES).select("doc_id", "text")
-    rows = docs.drop("text", "n_chars").join(kept, "doc_id").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+    rows = numbered(docs)
+    kept = repeats.remove_repeats(rows.select(F.col("_row").alias("doc_id"), "text"), REPEATED_BYTES)
+    cut = rows.drop("text", "n_chars").join(kept.select(F.col("doc_id").alias("_row"), "text"), "_row")
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,3 +25,19 @@ def test_packed_sequences_hold_the_token_ids(spark):
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for i, text in texts.items():
         assert reference.decode(sum((ids for _, ids in sorted(found[i])), [])[:-1]) == (text or "")
+
+
+def test_documents_with_repeated_or_null_ids_stay(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(60)) for name in ("red", "blue", "green", "sun", "moon")]
+    passage = " ".join(f"shared{k}" for k in range(40))
+    rows = [(7, texts[0]), (7, texts[0]), (7, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3] + "A" + passage),
+            (9, texts[4] + "B" + passage), (3, texts[4] + "B" + passage)]
+    docs = _documents(spark, rows).repartition(3)
+    single = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert single.columns == docs.columns
+    want = [(7, texts[0]), (7, texts[1]), (None, texts[2]), (None, texts[3] + "A" + passage), (3, texts[4] + "B" + passage)]
+    assert collections.Counter((r["doc_id"], r["text"]) for r in single.collect()) == collections.Counter(want)
+    cut = corpus_pipeline.without_repeated_passages(spark, _documents(spark, want), "").collect()
+    want = [(i, t.removesuffix(passage)) for i, t in want]
+    assert collections.Counter((r["doc_id"], r["text"]) for r in cut) == collections.Counter(want)
+    assert all(r["n_chars"] == len(r["text"]) for r in cut)
