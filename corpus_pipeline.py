@@ -6,18 +6,36 @@ return the columns of the documents table; the last returns the packed pieces.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strideflow.llm import languages, queries, repeats, similar, toxicity
 from strideflow.llm.tables import table, written
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")  # of the standard documents table
 LEAST_CLOSENESS = 0.2  # to the nearest language profile; running text has 0.4 and more
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 REPEATED_BYTES = 200  # passages of fifty words are longer
 
 
+def keeps_columns(stage: Stage) -> Stage:
+    """Let a stage see further columns under names of their own, so that no
+    column that it adds meanwhile replaces one of them."""
+
+    @wraps(stage)
+    def kept(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        apart = docs.toDF(*(c if c in COLUMNS else f"_further{i}" for i, c in enumerate(docs.columns)))
+        return stage(spark, apart, sf_dir).toDF(*docs.columns)
+
+    return kept
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """Add ``_row``, a number that is never null or repeated and keeps the order of doc_id.
 
@@ -31,6 +49,7 @@ def numbered(docs: DataFrame) -> DataFrame:
     return written(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
+@keeps_columns
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those unlike every labelled language."""
     profiles = languages.fit_language_profiles(docs.select("doc_id", "text", "lang"))
@@ -38,12 +57,14 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return found.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= LEAST_CLOSENESS)).select(docs.columns)
 
 
+@keeps_columns
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier finds toxic."""
     model = toxicity.fit_toxicity_model(docs, table(spark, sf_dir, "labels"))
     return toxicity.score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
 
 
+@keeps_columns
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones."""
     rows = numbered(docs)
@@ -52,6 +73,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
+@keeps_columns
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts. Letters cut in
     two go too; a document may end up empty, and a null text does."""

@@ -41,3 +41,15 @@ def test_documents_with_repeated_or_null_ids_stay(spark):
     want = [(i, t.removesuffix(passage)) for i, t in want]
     assert collections.Counter((r["doc_id"], r["text"]) for r in cut) == collections.Counter(want)
     assert all(r["n_chars"] == len(r["text"]) for r in cut)
+
+
+def test_further_columns_keep_their_values(spark, tmp_path):
+    rows = [(i, f"kolo miro tesa number {i} " * 3) for i in range(8)]
+    own = {"score": "mine", "Lang_Pred": "mine too", "predicted": "0", "_row": "first", "my note": None}
+    docs = _documents(spark, rows).selectExpr("*", *(f"string({v!r}) as `{c}`" if v else f"string(null) as `{c}`" for c, v in own.items()))
+    spark.createDataFrame([(i, 0) for i in range(8)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (corpus_pipeline.known_languages, corpus_pipeline.without_toxic, corpus_pipeline.one_of_each_group):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        found = kept.collect()
+        assert found and all([r[c] for c in own] == list(own.values()) for r in found)
