@@ -21,7 +21,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")  # of the standard doc
 LEAST_CLOSENESS = 0.2  # to the nearest language profile; running text has 0.4 and more
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-REPEATED_BYTES = 200  # passages of fifty words are longer
+REPEATED_BYTES = 200  # shorter passages stay, however many words they have
 
 
 def keeps_columns(stage: Stage) -> Stage:
