@@ -1,11 +1,13 @@
 """Byte-pair encoding with a tokenization automaton.
 
-The merges of a tokenizer are compiled, one after the other, into a
-deterministic automaton over tokens that accepts exactly the sequences which
-byte-pair encoding makes. The merge of a and b to c changes the automaton by a
-gadget: after a, the arc b is taken away; wherever a could be read, the arc c is
-added; and c leads on as b did at that time. A word is encoded by following the
-arcs that spell it; ids are decoded by writing down the arcs' labels.
+Byte-pair encoding makes exactly the token sequences that a deterministic
+automaton over tokens accepts. The merge of a and b to c changes the automaton
+by a gadget: after a, the arc b is taken away; wherever a could be read, the arc
+c is added; and c leads on as b did at that time. As nearly every token may
+follow every other, the arcs are not stored in a table. Only the merges are, and
+whether an arc exists is worked out from them when it is first needed. A word is
+encoded by trying its longest tokens first and going back where no arc leads on;
+ids are decoded by writing down the arcs' labels.
 """
 
 from __future__ import annotations
@@ -209,7 +211,7 @@ def encode_and_decode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``ids`` (binary, little-endian 32-bit token ids) and ``decoded`` to rows
     with a ``text``, keeping all other columns. A null text counts as empty.
 
-    The driver reads the tokenizer's file and sends the compiled automaton along.
+    The driver reads the tokenizer's file and sends the merges along.
     """
     return _tokenized(documents, tokenizer_path, "ids binary, decoded string",
                       lambda ids, text: (ids, text))
