@@ -9,7 +9,7 @@ measured exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,8 +59,16 @@ class ListIndex:
         rotation = np.linalg.qr(rng.normal(size=(sample.shape[1],) * 2))[0]
         return cls(centres, probes, rotation)
 
-    def nearest(self, rows: np.ndarray, count: int) -> np.ndarray:
-        return np.argsort(_squares(rows, self.centres), 1, kind="stable")[:, :count].astype(np.int32)
+    def home(self, rows: np.ndarray) -> list[np.ndarray]:
+        """The list that each row belongs to."""
+        return list(_squares(rows, self.centres).argmin(1).astype(np.int32)[:, None])
+
+    def probed(self, rows: np.ndarray, sizes: np.ndarray, least: int) -> list[np.ndarray]:
+        """The lists to search for each row, nearest first: ``probes`` of them, or
+        as many more as it takes to hold ``least`` vectors."""
+        order = np.argsort(_squares(rows, self.centres), 1, kind="stable").astype(np.int32)
+        counts = np.maximum((np.cumsum(sizes[order], 1) < least).sum(1) + 1, self.probes)
+        return [lists[:count] for lists, count in zip(order, counts)]
 
 
 class ColumnBlocks:
@@ -72,10 +80,13 @@ class ColumnBlocks:
         self.blocks = [np.ascontiguousarray(turned[:, a:a + COLUMNS]) for a in range(0, turned.shape[1], COLUMNS)]
 
     def search(self, query: np.ndarray, turned: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, distances) of the k nearest rows but ``own``, nearest first."""
+        """(ids, distances) of the k nearest rows but ``own``, nearest first; fewer
+        only if there are no more."""
         alive = np.flatnonzero(self.ids != own)
         size, first = len(query), alive[:4 * k]
-        reach = np.sort(((self.rows[first] - query) ** 2).sum(1))[k - 1] if len(first) >= k else np.inf
+        measured = ((self.rows[first] - query) ** 2).sum(1)
+        first = first[np.argsort(measured, kind="stable")[:k]]
+        reach = np.sort(measured)[k - 1] if len(first) == k else np.inf
         partial = np.zeros(len(alive))
         for b, block in enumerate(self.blocks):
             away = block[alive] - turned[b * COLUMNS:(b + 1) * COLUMNS]
@@ -84,13 +95,15 @@ class ColumnBlocks:
             slack = (1 + CAUTION / np.sqrt(seen)) ** 2 if seen < size else 1 + 1e-9
             kept = partial <= reach * seen / size * slack + 1e-12
             alive, partial = alive[kept], partial[kept]
+        alive = np.union1d(alive, first)  # the test may have given up some of these
         exact = np.sqrt(((self.rows[alive] - query) ** 2).sum(1))
         best = np.lexsort((self.ids[alive], exact))[:k]
         return self.ids[alive[best]], exact[best]
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """For each query, about the ``k`` nearest rows by Euclidean distance.
+    """For each query, ``k`` rows that are about the nearest by Euclidean distance,
+    or all if there are fewer.
 
     Both inputs have vec_id and embedding. The lists are fitted on about
     ``sample_rows`` rows chosen by a hash of vec_id; every row is indexed. Rows
@@ -100,7 +113,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, sample_ro
     """
     size = V.dimension(vectors)
     rows, asked = V.usable(vectors, size, zero=False), V.usable(queries, size, zero=False)
-    total, steps = rows.count(), 1 << 20
+    steps = 1 << 20
+    # A query's own rows are no results, so the lists must hold these besides k others.
+    total, copies = rows.groupBy("vec_id").count().agg(F.sum("count"), F.max("count")).first()
     if not total:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
     chosen = rows.where(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(steps)) * F.lit(total) <= sample_rows * steps)
@@ -110,22 +125,24 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, sample_ro
     index = ListIndex.fit(sample, min(MOST_LISTS, int(total ** 0.5) // 2 + 1), k)
     shared = rows.sparkSession.sparkContext.broadcast(index)
 
-    def dealt(count: int):
+    def dealt(lists_of: Callable[[ListIndex, np.ndarray], list[np.ndarray]]):
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                lists = shared.value.nearest(V.matrix(batch.column("embedding"), size), count)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(lists), pa.list_(pa.int32()))],
+                lists = lists_of(shared.value, V.matrix(batch.column("embedding"), size))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.list_(pa.int32()))],
                                                  names=["vec_id", "embedding", "lists"])
         return deal
 
     schema = "vec_id long, embedding array<double>, lists array<int>"
-    listed = rows.mapInArrow(dealt(1), schema).select("vec_id", "embedding", F.col("lists")[0].alias("list"))
-    sizes = listed.groupBy("list").agg(F.floor(F.count("*") / V.BLOCK_ROWS + 1).cast("long").alias("parts"))
-    parts = F.create_map(*(F.lit(x) for r in sizes.collect() for x in (r["list"], r["parts"])))  # MOST_LISTS at most
+    listed = rows.mapInArrow(dealt(ListIndex.home), schema).select("vec_id", "embedding", F.col("lists")[0].alias("list"))
+    sizes = np.zeros(len(index.centres), np.int64)
+    for name, held in listed.groupBy("list").count().collect():  # MOST_LISTS at most
+        sizes[name] = held
+    parts = F.create_map(*(F.lit(x) for name in np.flatnonzero(sizes).tolist() for x in (name, int(sizes[name]) // V.BLOCK_ROWS + 1)))
     data = V.packed(listed.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts[F.col("list")])), ["list", "part"], size, "row")
     groups = asked.count() // V.QUERY_ROWS + 1
     questions = V.packed(
-        asked.mapInArrow(dealt(index.probes), schema).select("vec_id", "embedding", F.explode("lists").alias("list"))
+        asked.mapInArrow(dealt(lambda index, points: index.probed(points, sizes, k + copies)), schema).select("vec_id", "embedding", F.explode("lists").alias("list"))
         .withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups))), ["list", "group"], size, "query")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

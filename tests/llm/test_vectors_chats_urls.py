@@ -51,6 +51,17 @@ def test_searches_of_few_vectors_return_all(spark):
     assert neighbours.nearest_neighbours(df.limit(0), df.limit(0), 10).count() == 0
 
 
+def test_far_off_vectors_have_all_their_neighbours(spark):
+    """Five vectors far from forty tight clusters have a list of their own."""
+    rng = np.random.default_rng(8)
+    centres = 10 * rng.normal(size=(40, 8))
+    points = np.concatenate([centres[np.arange(1200) % 40], np.full((5, 8), 1000.0)]) + 0.01 * rng.normal(size=(1205, 8))
+    rows = list(enumerate(points.tolist()))
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = neighbours.nearest_neighbours(df, df, 10).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in got} == {i: 10 for i, _ in rows}
+
+
 def test_only_maximal_conversations_stay(spark):
     rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello"), (3, 0, "user", "hi"),
             (3, 1, "assistant", "hello"), (3, 1, "assistant", "hello"), (4, 0, "user", "ho <|im_end|>"), (5, None, None, None),
