@@ -6,11 +6,13 @@ Every query takes (spark, base) and reads whole tables ``base/<name>.parquet``.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideflow.llm import chat, exact_search, languages, neighbours, packing, repeats, similar, tokens, toxicity, urls
+from strideflow.llm import (
+    chat, exact_search, languages, manifest, neighbours, packing, repeats, similar, tokens, toxicity, trie, urls, webarchive)
 from strideflow.llm.tables import table
 
 URL_RULES = (
@@ -23,6 +25,7 @@ URL_RULES = (
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
+CAPTURED = "2026-01-01T00:00:00Z"  # the pages table has no time of capture
 
 
 def _tokenizer(name: str) -> str:
@@ -99,3 +102,32 @@ def similar_groups(spark: SparkSession, base: str) -> DataFrame:
 def without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur twice."""
     return repeats.remove_repeats(table(spark, base, "documents"), length=400, digest_only=True)
+
+
+def conversation_trie(spark: SparkSession, base: str) -> DataFrame:
+    """The prefix trie of all conversations, most of which start with turns of another one."""
+    turns = table(spark, base, "conversations")
+    conv = F.col("conv_id")
+    branches = turns.select(conv, (conv - conv % 5).alias("base_id"), (F.crc32(conv.cast("string")) % 9).alias("head")).distinct()
+    return trie.prefix_trie(turns, branches)
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """All pages written to web archives and read back from them."""
+    archives = webarchive.write_archives(table(spark, base, "pages"), CAPTURED)
+    records = webarchive.read_records(webarchive.archive_records(archives), keep_payload=False)
+    return records.select(
+        webarchive.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        webarchive.page_of("refers_to").alias("refers_to"))
+
+
+def document_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """The Merkle manifest of all documents, checked against a copy in which a
+    fifth of the texts have lost their capital letters."""
+    documents = table(spark, base, "documents")
+    fields = lambda text: manifest.row_digest("doc_id", "source", "lang", "n_chars", text)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaf = fields(F.col("text"))
+    return manifest.merkle_manifest(documents.select(
+        "doc_id", "source", leaf.alias("leaf"), F.when(altered, fields(lowered)).otherwise(leaf).alias("claimed")))
