@@ -246,7 +246,9 @@ def read_records(records: DataFrame, keep_payload: bool = True) -> DataFrame:
     measured and stated digest agree; it is null for revisits.
     """
     stripe = F.floor(F.col("start") / STRIPE_BYTES)
-    ordered = records.select("path", "start", "length").repartition("path", stripe).sortWithinPartitions("path", "start")
+    # A stated number of partitions, as this list is tiny next to the records that it names.
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = records.select("path", "start", "length").repartition(tasks, "path", stripe).sortWithinPartitions("path", "start")
     kinds = {"record_type": pa.string(), "record_id": pa.string(), "refers_to": pa.string(), "url": pa.string(),
              "payload_bytes": pa.int64(), "payload_digest": pa.string(), "intact": pa.bool_()}
     if keep_payload:
