@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 # Standard base64 alphabet with '=' padding only at the end.  Together with
 # the length check (a multiple of four characters) this admits exactly the
@@ -38,20 +38,25 @@ def base64_text(col: Column) -> Column:
     return F.regexp_replace(F.base64(F.encode(col, "UTF-8")), r"[\r\n]", "")
 
 
+_END_MARK = "_end"
 _STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def with_json_object(df: DataFrame, text: str, schema: StructType, out: str) -> DataFrame:
     """Add ``out``: the text parsed as exactly one JSON object, else null.
 
-    The text is read as the only element of an array, because a plain parse
-    would ignore whatever follows the object. ``inline(array(struct))`` keeps one
-    parse per row however often ``out`` is used.
+    A plain parse would ignore whatever follows the object. So the text is read
+    as an array's first element, before an end mark that carries the text's hash;
+    only a parse that got there, with nothing else in between, counts.
+    ``inline(array(struct))`` keeps one parse per row however often ``out`` is used.
     """
-    parsed = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), ArrayType(schema), _STRICT_JSON)
-    listed = df.select("*", F.inline(F.array(F.struct(parsed.alias("_objects")))))
-    only = F.when(F.size("_objects") == 1, F.get("_objects", F.lit(0)))
-    return listed.withColumn(out, only).drop("_objects")
+    marked = ArrayType(StructType([*schema.fields, StructField(_END_MARK, LongType())]))
+    mark = F.xxhash64(text)
+    whole = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
+    listed = df.select("*", F.inline(F.array(F.struct(F.from_json(whole, marked, _STRICT_JSON).alias("_objects")))))
+    first, second = (F.get("_objects", F.lit(k)) for k in (0, 1))
+    reached = (F.size("_objects") == 2) & (second[_END_MARK] == mark)
+    return listed.withColumn(out, F.when(reached & first.isNotNull(), first.dropFields(_END_MARK))).drop("_objects")
 
 
 def with_float_text(df: DataFrame, source: str, out: str) -> DataFrame:

@@ -156,3 +156,20 @@ def test_a_final_line_feed_is_not_ignored(spark):
     df = spark.createDataFrame([("aGk\n", "1950\n", "1/2/2001\n")], "b string, y string, d string")
     row = df.select(codec.decode_base64_text(df.b), text.four_digit_year(df.y), text.birthday_format(df.d)).first()
     assert tuple(row) == (None, None, "other")
+
+
+@pytest.mark.parametrize("after", ["]", "] junk", "}", " {}", ",{}", ",{}] junk", ',{"_end":1}]', ",", "x"])
+def test_nothing_may_follow_the_json_object(spark, after):
+    event = record(risk_value("a@example.com", 2.5) + after, 0, topic="risk-events")
+    whole = envelope([b64(profile("a@example.com"))])
+    member = envelope([b64(profile("a@example.com") + after)])
+    assert [tuple(r) for r in risk.risk_score_feed(records_df(spark, [event])).collect()] == [(None, None)]
+    assert [r["reason"] for r in risk.risk_rejections(records_df(spark, [event])).collect()] == ["bad_json"]
+    assert _feed(spark, [whole + after, member]) == []
+    reasons = envelopes.change_rejections(records_df(spark, [record(whole + after, 0), record(member, 1)])).collect()
+    assert {r["offset"]: r["reason"] for r in reasons} == {0: "bad_json", 1: "not_profile"}
+
+
+def test_white_space_and_other_fields_are_no_fault(spark):
+    event = record(" \n" + risk_value("a@example.com", 2.5, more=[{"x": "]"}]) + "\t ", 0, topic="risk-events")
+    assert [tuple(r) for r in risk.risk_score_feed(records_df(spark, [event])).collect()] == [("a@example.com", 2.5)]
