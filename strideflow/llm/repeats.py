@@ -12,6 +12,7 @@ that this leaves undecided are compared themselves.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strideflow.llm.textbytes import prefix_hashes, span_hashes, text_slices
 
-BLOCK_BYTES = 8 << 20  # text that a task holds, about
+BLOCK_BYTES = 8 << 20  # text that a task is given at once, about; it is worked through a megabyte at a time
 PRIMES = (3, 5, 7, 11, 13, 17, 19, 23, 29, 31)
 _U = np.uint64
 
@@ -159,6 +160,8 @@ def _wanted_in_bucket(table: pa.Table) -> pa.Table:
 
 
 def _gathered(table: pa.Table, step: int) -> np.ndarray:
+    if not table.num_rows:
+        return np.zeros(0, _U)
     own = table.filter(pc.equal(table.column("step"), step)).column("names")
     return np.sort(np.concatenate([np.zeros(0, _U), *(_loaded(n.as_py()) for n in own)]))
 
@@ -172,7 +175,8 @@ def remove_repeats(documents: DataFrame, length: int, digest_only: bool = False)
     string go. Texts are seen as UTF-8 bytes. Output: doc_id, n_bytes, n_removed,
     n_spans (removed runs), kept_sha256 (of the rest) and, unless ``digest_only``,
     text (the rest, without letters that were cut in two) and spans (start and
-    end of each removed run).
+    end of each removed run). A text is worked on as a whole, which takes about
+    50 times its size in memory where it is longer than a megabyte.
     """
     kind = dict(documents.dtypes)["doc_id"]
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -181,51 +185,58 @@ def remove_repeats(documents: DataFrame, length: int, digest_only: bool = False)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                              F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
 
-    def of(table: pa.Table) -> Texts:
-        ((_, _, raw, offsets),) = text_slices(table.column("text"), 1 << 62)
-        return Texts(raw, offsets)
+    def parts(table: pa.Table) -> Iterator[Texts]:
+        return (Texts(raw, offsets) for _, _, raw, offsets in text_slices(table.column("text")))
+
+    def joined(names: Iterable[np.ndarray]) -> np.ndarray:
+        return np.concatenate([np.zeros(0, _U), *names])
 
     def near_names(table: pa.Table) -> pa.Table:
-        block = of(table)
-        at, _, sure = block.picked(length)
-        return _passed(table.column("block")[0].as_py(), block.names(at, sure), buckets)
+        def found(part: Texts) -> np.ndarray:
+            at, _, sure = part.picked(length)
+            return part.names(at, sure)
+
+        return _passed(table.column("block")[0].as_py(), joined(map(found, parts(table))), buckets)
 
     def far_names(key, table: pa.Table, found: pa.Table) -> pa.Table:
         if not table.num_rows or not found.num_rows:
             return _passed(0, np.zeros(0, _U), buckets)
-        block = of(table)
-        at, _, sure = block.picked(length)
-        at = at[at + length <= block.ends[at]]
-        at = at[_shared(block.names(at, sure), _gathered(found, 1))]
-        return _passed(key[0].as_py(), block.names(at, length), buckets)
+        near = _gathered(found, 1)
+
+        def whole(part: Texts) -> np.ndarray:
+            at, _, sure = part.picked(length)
+            at = at[at + length <= part.ends[at]]
+            return part.names(at[_shared(part.names(at, sure), near)], length)
+
+        return _passed(key[0].as_py(), joined(map(whole, parts(table))), buckets)
 
     def undecided_names(key, table: pa.Table, found: pa.Table) -> pa.Table:
         if not table.num_rows or not found.num_rows:
             return _passed(0, np.zeros(0, _U), buckets)
-        near = _gathered(found, 1)
-        asked = _undecided(of(table), length, near, _gathered(found, 2))
+        near, far = _gathered(found, 1), _gathered(found, 2)
+        asked = joined(_undecided(part, length, near, far) for part in parts(table))
         return pa.concat_tables([_passed(key[0].as_py(), near, buckets), _passed(-1, asked, buckets)])
 
+    def compared(part: Texts, wanted: np.ndarray) -> np.ndarray:
+        at, period, sure = part.picked(length)
+        return _starts_before(part, length, at[_shared(part.names(at, sure), wanted)], period)
+
     def whole_names(key, table: pa.Table, found: pa.Table) -> pa.Table:
         if not table.num_rows or not found.num_rows:
             return _passed(0, np.zeros(0, _U), buckets)
-        block = of(table)
-        return _passed(key[0].as_py(), block.names(compared(block, found), length), buckets)
-
-    def compared(block: Texts, found: pa.Table) -> np.ndarray:
-        at, period, sure = block.picked(length)
-        return _starts_before(block, length, at[_shared(block.names(at, sure), _gathered(found, 3))], period)
+        wanted = _gathered(found, 3)
+        return _passed(key[0].as_py(), joined(part.names(compared(part, wanted), length) for part in parts(table)), buckets)
 
     def remove(key, table: pa.Table, found: pa.Table) -> pa.Table:
         rows = []
-        if table.num_rows:
-            ((_, _, raw, offsets),) = text_slices(table.column("text"), 1 << 62)
+        far, wanted, whole = (_gathered(found, step) for step in (2, 3, 4))
+        for _, _, raw, offsets in text_slices(table.column("text")):
             gone = np.zeros(len(raw), bool)
             if found.num_rows:
-                block = Texts(raw, offsets)
-                starts = compared(block, found)
-                starts = starts[_shared(block.names(starts, length), _gathered(found, 4))]
-                gone = _whole(block, length, _gathered(found, 2)) | _spread(len(raw), starts, starts + length)
+                part = Texts(raw, offsets)
+                starts = compared(part, wanted)
+                starts = starts[_shared(part.names(starts, length), whole)]
+                gone = _whole(part, length, far) | _spread(len(raw), starts, starts + length)
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 out = gone[a:b]
                 turns = np.flatnonzero(np.diff(np.concatenate([[False], out, [False]]).astype(np.int8)))
