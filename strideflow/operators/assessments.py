@@ -9,7 +9,7 @@ assessment on each one earns a risk score.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strideflow.functions.timefmt import hour_bucket, seconds_between, utc_date
@@ -157,15 +157,19 @@ def late_steps(steps: DataFrame, lateness_seconds: float = 600.0) -> DataFrame:
     return late.dropDuplicates(["event_id"])
 
 
+def step_fault(max_delay_seconds: float = 30 * 86400.0) -> Column:
+    """The first reason why a click cannot be attributed or timed; null for sound ones."""
+    delay = seconds_between(F.col("received_at"), F.col("ts"))
+    return (F.when(F.col("customer").isNull(), "no_customer")
+            .when(F.col("assessment_id").isNull(), "no_assessment")
+            .when(F.col("ts").isNull(), "no_ts")
+            .when(F.col("ts") > F.col("received_at"), "future_ts")
+            .when(delay > F.lit(max_delay_seconds), "stale_ts"))
+
+
 def step_rejections(steps: DataFrame, max_delay_seconds: float = 30 * 86400.0) -> DataFrame:
     """Clicks that cannot be attributed or timed, one per event_id, with the first reason."""
-    delay = seconds_between(F.col("received_at"), F.col("ts"))
-    reason = (F.when(F.col("customer").isNull(), "no_customer")
-              .when(F.col("assessment_id").isNull(), "no_assessment")
-              .when(F.col("ts").isNull(), "no_ts")
-              .when(F.col("ts") > F.col("received_at"), "future_ts")
-              .when(delay > F.lit(max_delay_seconds), "stale_ts"))
-    return (steps.select("event_id", reason.alias("reason"))
+    return (steps.select("event_id", step_fault(max_delay_seconds).alias("reason"))
             .where(F.col("reason").isNotNull()).dropDuplicates(["event_id"]))
 
 

@@ -145,7 +145,8 @@ def scored_assessments(completed: DataFrame, distinct_events: DataFrame) -> Data
 
     Scores and completions of a customer are merged into one time line and
     each score is attributed to the latest completion at or before it (an
-    as-of lookup by hour buckets, no pairs formed).  Assessments that earned
+    as-of lookup by hour buckets, no pairs formed); of completions at the same
+    instant, to the one with the greatest assessment_id.  Assessments that earned
     no score keep null score columns.
     """
     done = completed.select("customer", "assessment_id", F.col("completed_at").alias("t"),
@@ -153,7 +154,7 @@ def scored_assessments(completed: DataFrame, distinct_events: DataFrame) -> Data
     scores = distinct_events.select("customer", F.lit(None).cast("string").alias("assessment_id"),
                                     F.col("risk_ts").alias("t"), F.lit(1).alias("kind"), "score")
     line = done.unionByName(scores)
-    attributed = last_known(line, ["customer"], hour_bucket(F.col("t")), ["t", "kind"],
+    attributed = last_known(line, ["customer"], hour_bucket(F.col("t")), ["t", "kind", "assessment_id"],
                             "assessment_id", "scored_for")
     first = (attributed.where((F.col("kind") == 1) & F.col("scored_for").isNotNull())
              .groupBy("customer", F.col("scored_for").alias("assessment_id"))

@@ -31,7 +31,7 @@ def labelled_assessments(intervals: DataFrame, completed: DataFrame,
     scores = distinct_events.select("customer", F.lit(None).cast("string").alias("assessment_id"),
                                     F.col("risk_ts").alias("t"), F.lit(1).alias("kind"), "score")
     line = done.unionByName(scores)
-    attributed = last_known(line, ["customer"], hour_bucket(F.col("t")), ["t", "kind"],
+    attributed = last_known(line, ["customer"], hour_bucket(F.col("t")), ["t", "kind", "assessment_id"],
                             "assessment_id", "scored_for")
     first_score = (attributed.where((F.col("kind") == 1) & F.col("scored_for").isNotNull())
                    .groupBy("customer", F.col("scored_for").alias("assessment_id"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strideflow import schemas
 from strideflow.functions.codec import utf8_text, with_json_object
@@ -13,19 +14,20 @@ from strideflow.operators.sequence import previous_value
 RECORD_COLUMNS = ["partition", "offset", "timestamp"]
 
 
-def decode_risk_records(records: DataFrame) -> DataFrame:
-    """Parse every risk record's JSON value with the fixed three-field schema.
+def decode_risk_records(records: DataFrame, schema: StructType = schemas.RISK_EVENT) -> DataFrame:
+    """Parse every risk record's JSON value with a fixed schema, of three fields at least.
 
     One row per record, kept even when the value is null, empty or not JSON
     (customer and score are then null).  Field names match with exact case;
     a quoted or non-numeric score reads as null.  Adds ``customer``,
     ``score``, ``riskDate``, ``value_text`` and ``event`` (the parsed object, null
-    if the value is no JSON object) to the transport columns.
+    if the value is no JSON object) to the transport columns, and further fields
+    of the schema.
     """
     text = utf8_text(F.col("value"))
     with_text = records.select("*", text.alias("value_text"))
-    return with_json_object(with_text, "value_text", schemas.RISK_EVENT, "event").select(
-        "*", "event.customer", "event.score", "event.riskDate")
+    return with_json_object(with_text, "value_text", schema, "event").select(
+        "*", *(F.col("event")[name].alias(name) for name in schema.names))
 
 
 def risk_score_feed(records: DataFrame) -> DataFrame:

@@ -28,6 +28,13 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+def _once(df: DataFrame) -> DataFrame:
+    """The rows as a checkpoint in the shared folder. Both a scan and its summary
+    read them, and Spark would compute them for each."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def running_sum(df: DataFrame, keys: Sequence[str], bucket: Column,
                 order: Sequence[str | Column], value: Column, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows up to and including this one.
@@ -35,13 +42,11 @@ def running_sum(df: DataFrame, keys: Sequence[str], bucket: Column,
     ``bucket`` must not decrease along ``order`` within a key (for example the
     day of the leading order column).
     """
-    b = df.withColumn(_B, bucket).withColumn("_v", value)
+    b = _once(df).withColumn(_B, bucket).withColumn("_v", value)
     w_local = (Window.partitionBy(*keys, _B).orderBy(*_cols(order))
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = b.withColumn("_local", F.sum("_v").over(w_local))
-    # The bucket total is the running value at the bucket's last row.  Reading
-    # it from the windowed rows (already partitioned by key and bucket) keeps
-    # one shared scan and shuffle for both branches.
+    # The bucket total is the running value at the bucket's last row.
     per_bucket = local.groupBy(*keys, _B).agg(
         F.max_by("_local", F.struct(*_cols(order), F.col("_local"))).alias("_n"))
     w_prev = (Window.partitionBy(*keys).orderBy(_B)
@@ -61,7 +66,7 @@ def number_within(df: DataFrame, keys: Sequence[str], bucket: Column,
 def max_before(df: DataFrame, keys: Sequence[str], bucket: Column,
                order: Sequence[str | Column], value: str, out: str) -> DataFrame:
     """Add ``out``: the greatest ``value`` among earlier rows of the key (null for the first)."""
-    b = df.withColumn(_B, bucket)
+    b = _once(df).withColumn(_B, bucket)
     w_local = (Window.partitionBy(*keys, _B).orderBy(*_cols(order))
                .rowsBetween(Window.unboundedPreceding, -1))
     local = b.withColumn("_local", F.max(value).over(w_local))
@@ -77,7 +82,7 @@ def max_before(df: DataFrame, keys: Sequence[str], bucket: Column,
 def previous_value(df: DataFrame, keys: Sequence[str], bucket: Column,
                    order: Sequence[str | Column], value: str, out: str) -> DataFrame:
     """Add ``out``: ``value`` of the row just before this one in its key (null for the first)."""
-    b = df.withColumn(_B, bucket)
+    b = _once(df).withColumn(_B, bucket)
     w_local = Window.partitionBy(*keys, _B).orderBy(*_cols(order))
     local = (b.withColumn("_local", F.lag(value).over(w_local))
              .withColumn("_first", F.row_number().over(w_local) == 1))
@@ -126,7 +131,7 @@ def last_known(df: DataFrame, keys: Sequence[str], bucket: Column,
     and rows asking for one are unioned, and the value is carried forward
     per bucket and then across buckets, without pairing rows.
     """
-    b = df.withColumn(_B, bucket)
+    b = _once(df).withColumn(_B, bucket)
     w_local = (Window.partitionBy(*keys, _B).orderBy(*_cols(order))
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = b.withColumn("_local", F.last(value, ignorenulls=True).over(w_local))

@@ -18,5 +18,16 @@ def names() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL text of query ``name``."""
-    return (resources.files("strideflow.plans") / "sql" / f"{name}.sql").read_text()
+    """The reference SQL text of query ``name``.
+
+    A first line ``-- uses: a, b`` names other queries, or texts in ``sql/shared``,
+    that the SQL reads as if they were tables.
+    """
+    folder = resources.files("strideflow.plans") / "sql"
+    path = folder / f"{name}.sql"
+    text = (path if path.is_file() else folder / "shared" / f"{name}.sql").read_text()
+    first, _, rest = text.partition("\n")
+    if not first.startswith("-- uses:"):
+        return text
+    used = ", ".join(f"{n} AS ({reference_sql(n)})" for n in first.removeprefix("-- uses:").replace(" ", "").split(","))
+    return f"WITH {used}\nSELECT * FROM (\n{rest})"

@@ -34,6 +34,9 @@ RISK_EVENT = T.StructType([
     T.StructField("riskDate", T.StringType()),
 ])
 
+# Risk-score event that names the assessment it belongs to.
+ASSESSMENT_SCORE = T.StructType([*RISK_EVENT.fields, T.StructField("assessmentId", T.StringType())])
+
 # Columns of a topic record as a topic scan returns them.
 TOPIC_RECORD = T.StructType([
     T.StructField("key", T.BinaryType()),

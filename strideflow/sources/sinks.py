@@ -44,6 +44,11 @@ def start_topic_sink(records: DataFrame, sink: TopicSink, checkpoint: str,
     return w.trigger(**(trigger or {})).start()
 
 
+def publish(records: DataFrame, sink: TopicSink) -> None:
+    """Publish a batch of (key, value) records."""
+    records.select("key", "value").write.format(sink.kind).options(**sink.options()).mode("append").save()
+
+
 EVERY_ROW = 2**31 - 100  # the console sink takes a number, and prints what there is
 
 

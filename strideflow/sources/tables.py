@@ -34,6 +34,11 @@ def risk_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_table(spark, base_dir, "risk_feed")
 
 
+def assessment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk-score topic records that name their assessment."""
+    return load_table(spark, base_dir, "assessment_scores")
+
+
 def step_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per step click."""
     return load_table(spark, base_dir, "step_events")

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-VIEWS = ("change_log", "risk_feed", "step_events", "customer", "events")
+VIEWS = ("change_log", "risk_feed", "assessment_scores", "step_events", "customer", "events")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
