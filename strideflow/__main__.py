@@ -3,10 +3,15 @@
     python -m strideflow list
     python -m strideflow run QUERY --tables DIR --out PATH [--master local[8]]
     python -m strideflow job NAME --tables DIR --out PATH
+    python -m strideflow feeds (--brokers HOST:PORT | --tables DIR) --out DIR
+
+``feeds`` starts the three live feeds and runs until it is stopped or one fails;
+over stored tables it ends when all is processed. Its checkpoints lie under --out,
+and a new start goes on from there.
 
 Jobs: change_log_dedup, change_log_quarantine, risk_quarantine,
 valid_risk_events, step_events_dedup, step_quarantine, profile_history,
-merge_profiles, merge_risk.
+clean_load, merge_profiles, merge_risk.
 """
 
 from __future__ import annotations
@@ -16,8 +21,9 @@ import sys
 
 from strideflow.catalog import QUERIES
 from strideflow.config import build_session
-from strideflow.plans import jobs
+from strideflow.plans import jobs, loads
 from strideflow.sources import tables
+from strideflow.streaming import supervised
 
 JOBS = {
     "change_log_dedup": jobs.write_change_log_dedup,
@@ -27,6 +33,7 @@ JOBS = {
     "step_events_dedup": jobs.write_step_events_dedup,
     "step_quarantine": jobs.write_step_quarantine,
     "profile_history": jobs.write_profile_history,
+    "clean_load": loads.load_clean_tables,
 }
 
 
@@ -40,13 +47,24 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--tables", required=True, help="folder holding <table>.parquet")
         p.add_argument("--out", required=True)
         p.add_argument("--master", default=None)
+    p = sub.add_parser("feeds")
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--brokers", help="Kafka bootstrap servers of the live topics")
+    source.add_argument("--tables", help="folder holding the stored topics")
+    p.add_argument("--out", required=True)
+    p.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(QUERIES)))
         print("\n".join(f"job {j}" for j in sorted(JOBS) + ["merge_profiles", "merge_risk"]))
         return 0
     spark = build_session(args.master or "local[*]")
-    if args.command == "run":
+    if args.command == "feeds":
+        if args.brokers:
+            supervised.run_live(spark, args.brokers, args.out)
+        else:
+            supervised.run_stored(spark, args.tables, args.out)
+    elif args.command == "run":
         QUERIES[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
     elif args.name == "merge_profiles":
         jobs.merge_profile_records(spark, tables.change_log(spark, args.tables), args.out)

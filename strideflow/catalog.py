@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from strideflow.plans import assessments, changes, combined, feeds, risk, streams
+from strideflow.plans import assessments, changes, combined, feeds, loads, risk, scores, streams
 
 QUERIES = {
     # the three feeds and the graph
@@ -82,4 +82,17 @@ QUERIES = {
     "risk_graph_resume": streams.risk_graph_resume,
     "live_graph_by_birth_year": streams.live_graph_by_birth_year,
     "risk_graph_snapshot": streams.risk_graph_snapshot,
+    # scores by assessment, person and peers
+    "score_per_assessment": scores.score_per_assessment,
+    "score_delivery_trace": scores.score_delivery_trace,
+    "score_corrections": scores.score_corrections,
+    "customer_risk_vs_cadence": scores.customer_risk_vs_cadence,
+    "risk_peer_standing": scores.risk_peer_standing,
+    "person_risk_graph": scores.person_risk_graph,
+    "research_dataset": scores.research_dataset,
+    "silent_customers": scores.silent_customers,
+    "next_score_forecast": scores.next_score_forecast,
+    "clean_load": loads.clean_load,
+    "risk_alerts": streams.risk_alerts,
+    "live_feeds": streams.live_feeds,
 }

@@ -139,13 +139,9 @@ def customer_history(summary: DataFrame, eligible: DataFrame) -> DataFrame:
 
 
 def dedupe_steps(steps: DataFrame) -> DataFrame:
-    """One row per event_id with the number of copies; copies are identical rows."""
-    return steps.groupBy("event_id").agg(
-        F.any_value("customer").alias("customer"),
-        F.any_value("assessment_id").alias("assessment_id"),
-        F.any_value("ts").alias("ts"),
-        F.any_value("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("copies"))
+    """One row per event_id with the number of copies. Copies are identical rows, so
+    grouping by all columns needs no sort."""
+    return steps.groupBy("event_id", *ASSESSMENT, "ts", "received_at").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def late_steps(steps: DataFrame, lateness_seconds: float = 600.0) -> DataFrame:

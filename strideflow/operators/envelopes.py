@@ -72,9 +72,8 @@ def birth_year_feed(records: DataFrame) -> DataFrame:
             .select("email", birth_year(F.col("birthDay")).alias("birthYear")))
 
 
-def change_rejections(records: DataFrame) -> DataFrame:
-    """Every change record that yields no profile, with the first failing check."""
-    decoded = _first_member(parse_envelopes(records))
+def judged_changes(records: DataFrame) -> DataFrame:
+    """Every change record, decoded, with the first reason why it yields no profile; null for profiles."""
     entries = F.col("env.zSetEntries")
     reason = (F.when(F.col("value").isNull() | (F.length("value") == 0), "null_value")
               .when(F.col("env").isNull(), "bad_json")
@@ -83,8 +82,12 @@ def change_rejections(records: DataFrame) -> DataFrame:
               .when(F.col("profile").isNull(), "not_profile")
               .when(F.col("email").isNull(), "no_email")
               .when(F.col("birthDay").isNull(), "no_birthday"))
-    return (decoded.select("partition", "offset", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return _first_member(parse_envelopes(records)).select("*", reason.alias("reason"), birth_year(F.col("birthDay")).alias("birthYear"))
+
+
+def change_rejections(records: DataFrame) -> DataFrame:
+    """Every change record that yields no profile, with the first failing check."""
+    return judged_changes(records).select("partition", "offset", "reason").where(F.col("reason").isNotNull())
 
 
 def envelope_entries(records: DataFrame) -> DataFrame:

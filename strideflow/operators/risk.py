@@ -40,6 +40,16 @@ def with_risk_ts(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("risk_ts", iso_millis_instant(F.col("riskDate")))
 
 
+def judged_risk_records(records: DataFrame) -> DataFrame:
+    """Every risk record, decoded, with the first reason why it is not a valid event; null for valid ones."""
+    reason = (F.when(F.col("value").isNull() | (F.length("value") == 0), "null_value")
+              .when(F.col("event").isNull(), "bad_json")
+              .when(F.col("customer").isNull(), "no_customer")
+              .when(F.col("score").isNull(), "no_score")
+              .when(F.col("risk_ts").isNull(), "bad_date"))
+    return with_risk_ts(decode_risk_records(records)).withColumn("reason", reason)
+
+
 def valid_risk_events(records: DataFrame) -> DataFrame:
     """Complete risk events: non-null customer and score and an ISO riskDate.
 
@@ -54,14 +64,7 @@ def valid_risk_events(records: DataFrame) -> DataFrame:
 
 def risk_rejections(records: DataFrame) -> DataFrame:
     """Every risk record that is not a valid event, with the first failing check."""
-    ev = with_risk_ts(decode_risk_records(records))
-    reason = (F.when(F.col("value").isNull() | (F.length("value") == 0), "null_value")
-              .when(F.col("event").isNull(), "bad_json")
-              .when(F.col("customer").isNull(), "no_customer")
-              .when(F.col("score").isNull(), "no_score")
-              .when(F.col("risk_ts").isNull(), "bad_date"))
-    return (ev.select("partition", "offset", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return judged_risk_records(records).select("partition", "offset", "reason").where(F.col("reason").isNotNull())
 
 
 def distinct_risk_events(valid: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from strideflow.functions.timefmt import hour_bucket, seconds_between, utc_date
 from strideflow.operators import risk
 from strideflow.operators.assessments import ASSESSMENT, STEPS_TO_COMPLETE, step_fault
 from strideflow.operators.profiles import CHANGE_ORDER
-from strideflow.operators.sequence import last_known, previous_value, running_sum
+from strideflow.operators.sequence import last_known, max_before, previous_value, running_sum
 
 
 def decode_assessment_scores(records: DataFrame) -> DataFrame:
@@ -177,3 +177,22 @@ def forecast_next_score(distinct_events: DataFrame, as_of: str) -> DataFrame:
     features = VectorAssembler(inputCols=["last", "mean"], outputCol="features")
     fitted = LinearRegression(regParam=1e-3, solver="normal").fit(features.transform(learn))
     return fitted.transform(features.transform(ask)).select("customer", "last_score", F.col("prediction").alias("forecast"))
+
+
+def rising_scores(distinct_events: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Events whose score is above all scores of the customer's strictly earlier events.
+
+    ``known`` has the highest score and the number of events before all of these:
+    customer, high, events. Events of one instant don't count for each other.
+    """
+    hour = hour_bucket(F.col("risk_ts"))
+    instants = distinct_events.groupBy("customer", "risk_ts").agg(F.max("score").alias("top"), F.count(F.lit(1)).alias("n"))
+    highs = max_before(instants, ["customer"], hour, ["risk_ts"], "top", "before")
+    counted = running_sum(highs, ["customer"], hour, ["risk_ts"], F.col("n"), "upto")
+    high, events = F.col("before"), F.col("upto") - F.col("n")
+    if known is not None:
+        counted = counted.join(known, "customer", "left")
+        high, events = F.greatest(high, "high"), events + F.coalesce("events", F.lit(0))
+    earlier = counted.select("customer", "risk_ts", high.alias("previous_high"), events.alias("earlier"))
+    return (distinct_events.join(earlier, ["customer", "risk_ts"]).where(F.col("score") > F.col("previous_high"))
+            .select("customer", "risk_ts", "score", "previous_high", "earlier"))

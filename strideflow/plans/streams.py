@@ -20,8 +20,8 @@ from strideflow.operators import envelopes, graph, risk
 from strideflow.sources import tables
 from strideflow.sources.sinks import TopicSink
 from strideflow.sources.tables import read_parquet_stream
+from strideflow.streaming import alerts, state, supervised, windows
 from strideflow.streaming import graph as live
-from strideflow.streaming import state, windows
 from strideflow.streaming.replay import (AVAILABLE_NOW, append_heartbeat, closing_time, land,
                                          replay_stream, run_until_idle)
 
@@ -159,11 +159,26 @@ def live_graph_by_birth_year(spark: SparkSession, base_dir: str) -> DataFrame:
     q = live.start_live_by_birth_year(spark, change, scores, f"{work}/table", f"{work}/checkpoint",
                                       trigger=AVAILABLE_NOW)
     run_until_idle(q)
-    latest = live.latest_version(spark, f"{work}/table/totals")
-    if latest is None:
-        return spark.createDataFrame([], "birthYear string, rows bigint, customers bigint, "
-                                         "scored bigint, avg_score double")
-    return latest.select("birthYear", "rows", "customers", "scored", "avg_score")
+    return live.birth_year_totals(spark, f"{work}/table")
+
+
+def risk_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores above all earlier ones of their customer, each alert written once by a stream."""
+    work = work_dir(spark, "risk-alerts")
+    beats = f"{work}/heartbeat"
+    records = replay_stream(spark, tables.table_path(base_dir, "risk_feed"), beats)
+    valid = risk.valid_risk_events(tables.risk_feed(spark, base_dir))
+    for _ in range(2):
+        run_until_idle(alerts.start_risk_alerts(records, work, f"{work}/checkpoint", trigger=AVAILABLE_NOW))
+        append_heartbeat(spark, beats, closing_time(valid, F.col("risk_ts"), _CLOSE_RISK))
+    return alerts.read_alerts(spark, work)
+
+
+def live_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everything that the three feeds deliver from the stored topics, started by one command."""
+    work = work_dir(spark, "live-feeds")
+    supervised.run_stored(spark, base_dir, work)
+    return supervised.delivered(spark, work)
 
 
 def risk_graph_snapshot(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:

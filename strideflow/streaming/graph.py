@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strideflow.operators import envelopes, graph, risk
 from strideflow.sources.sinks import TopicSink, start_console_sink, start_topic_sink
+from strideflow.streaming.folded import FoldedTable, totals
 
 PROFILE_VIEW = "customer_profiles_stream"
 RISK_VIEW = "customer_risk_stream"
@@ -68,60 +69,45 @@ def start_live_by_birth_year(spark: SparkSession, change_records: DataFrame, ris
                              table_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep per-birth-year graph totals current after every micro-batch.
 
-    The stream-stream join runs in Spark's state store; each micro-batch's
-    new joined rows are folded into a table of per-(birthYear, customer)
-    partial sums, written as a new version under ``table_dir/pairs``, and
-    the totals per birth year are rewritten under ``table_dir/totals``.
-    Versions are keyed by batch id, so a batch replayed after a failure
-    rewrites the same version and the table stays exact.
+    The stream-stream join runs in Spark's state store. What a micro-batch adds to
+    the totals, and the customers that it names first for a birth year, are written
+    as changes under ``table_dir``; see ``birth_year_totals``.
     """
-    rows = graph_stream(spark, change_records, risk_records)
-    pairs_dir = f"{table_dir}/pairs"
-    totals_dir = f"{table_dir}/totals"
+    known, sums = _known_customers(table_dir), _birth_year_sums(table_dir)
+    key = ["birthYear", "customer"]
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
-        delta = (batch.groupBy("birthYear", "customer")
-                 .agg(F.count(F.lit(1)).alias("rows"), F.count("score").alias("scored"),
-                      F.sum(F.col("score").cast("double")).alias("score_sum")))
-        previous = latest_version(session, pairs_dir, before=batch_id)
-        if previous is not None:
-            delta = (previous.drop("batch").unionByName(delta)
-                     .groupBy("birthYear", "customer")
-                     .agg(F.sum("rows").alias("rows"), F.sum("scored").alias("scored"),
-                          F.sum("score_sum").alias("score_sum")))
-        delta.write.mode("overwrite").parquet(f"{pairs_dir}/batch={batch_id}")
-        pairs = session.read.parquet(f"{pairs_dir}/batch={batch_id}")
-        totals = (pairs.groupBy("birthYear")
-                  .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("customers"),
-                       F.sum("scored").alias("scored"),
-                       (F.sum("score_sum") / F.sum("scored")).alias("avg_score")))
-        totals.write.mode("overwrite").parquet(f"{totals_dir}/batch={batch_id}")
-
-    return (rows.writeStream.outputMode("append").foreachBatch(fold)
+        place = f"{table_dir}/added/batch={number}"
+        (batch.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"), F.count("score").alias("scored"),
+                                 F.sum(F.col("score").cast("double")).alias("score_sum"))
+         .write.mode("overwrite").parquet(place))
+        added, before = session.read.parquet(place), known.read(session, before=number)
+        new = added.select(*key) if before is None else added.select(*key).join(before, key, "left_anti")
+        known.write(new, number)
+        first = session.read.parquet(f"{known.folder}/changes/batch={number}").withColumn("first", F.lit(1))
+        sums.write(added.join(first, key, "left").groupBy("birthYear").agg(
+            F.sum("rows").alias("rows"), F.count("first").alias("customers"), F.sum("scored").alias("scored"),
+            F.sum("score_sum").alias("score_sum")), number)
+
+    rows = graph_stream(spark, change_records, risk_records)
+    return (rows.writeStream.outputMode("append").foreachBatch(add)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {})).start())
 
 
-def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    """The newest ``batch=N`` version of a versioned table (below ``before`` if given)."""
-    batches = _versions(spark, folder)
-    if before is not None:
-        batches = [b for b in batches if b < before]
-    if not batches:
-        return None
-    return spark.read.parquet(f"{folder}/batch={max(batches)}").withColumn("batch", F.lit(max(batches)))
-
-
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("batch=") and fs.exists(done):
-            out.append(int(name.split("=", 1)[1]))
-    return out
+def _known_customers(table_dir: str) -> FoldedTable:
+    return FoldedTable(f"{table_dir}/customers", DataFrame.distinct)
+
+
+def _birth_year_sums(table_dir: str) -> FoldedTable:
+    return FoldedTable(f"{table_dir}/totals", totals("birthYear", rows="sum", customers="sum", scored="sum", score_sum="sum"))
+
+
+def birth_year_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The live totals as of the last micro-batch: birthYear, rows, customers, scored, avg_score."""
+    sums = _birth_year_sums(table_dir).read(spark)
+    if sums is None:
+        return spark.createDataFrame([], "birthYear string, rows bigint, customers bigint, scored bigint, avg_score double")
+    # Rows without a birth year (null) are no part of the graph.
+    return sums.where(F.col("birthYear").isNotNull()).select(
+        "birthYear", "rows", "customers", "scored", F.try_divide("score_sum", "scored").alias("avg_score"))

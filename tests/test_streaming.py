@@ -118,7 +118,7 @@ def test_live_totals_equal_batch_totals(spark, data_root, tmp_path):
                                       f"{tmp_path}/table", f"{tmp_path}/ckpt", trigger=AVAILABLE_NOW)
     run_until_idle(q)
     assert len(q.recentProgress) > 1
-    got = live.latest_version(spark, f"{tmp_path}/table/totals").drop("batch")
+    got = live.birth_year_totals(spark, f"{tmp_path}/table")
     want = graph.by_birth_year(graph.graph_rows(risk.decode_risk_records(scores), envelopes.birth_year_feed(change)))
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
 
