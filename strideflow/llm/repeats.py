@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strideflow.llm.textbytes import prefix_hashes, span_hashes, text_slices
 
-BLOCK_BYTES = 8 << 20  # text that a task is given at once, about; it is worked through a megabyte at a time
+BLOCK_BYTES = 8 << 20  # text that a task is given at once, about; it is worked through in slices
 PRIMES = (3, 5, 7, 11, 13, 17, 19, 23, 29, 31)
 _U = np.uint64
 
@@ -176,7 +176,7 @@ def remove_repeats(documents: DataFrame, length: int, digest_only: bool = False)
     n_spans (removed runs), kept_sha256 (of the rest) and, unless ``digest_only``,
     text (the rest, without letters that were cut in two) and spans (start and
     end of each removed run). A text is worked on as a whole, which takes about
-    50 times its size in memory where it is longer than a megabyte.
+    50 times its size in memory where it is longer than a slice.
     """
     kind = dict(documents.dtypes)["doc_id"]
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0

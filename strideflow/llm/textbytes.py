@@ -1,9 +1,9 @@
 """Vectorised work on the UTF-8 bytes of whole text columns.
 
 Spark hands tasks Arrow batches; the helpers here cut a batch into slices of a
-few megabytes, so that memory in a task is bounded by the slice size (or by one
-text, where a single text is larger), and hash words and byte windows of a
-slice without a Python loop over characters.
+quarter of a megabyte, so that memory in a task is bounded by the slice size (or
+by one text, where a single text is larger), and hash words and byte windows of
+a slice without a Python loop over characters.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15 | 1)
 
