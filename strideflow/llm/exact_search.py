@@ -42,15 +42,15 @@ class ApproximationFile:
     def search(self, query: np.ndarray, low: np.ndarray, high: np.ndarray, ids: np.ndarray, own: int,
                k: int) -> tuple[np.ndarray, np.ndarray]:
         """(row, score) of the k best rows but ``own``, ties to smaller ids."""
-        least = np.partition(low, len(low) - k - 1)[len(low) - k - 1] if len(low) > k + 1 else -np.inf
-        order = np.flatnonzero(high >= least)  # one more than k are certain, as the query may be among them
+        others = np.flatnonzero(ids != own)
+        least = np.partition(low[others], len(others) - k)[len(others) - k] if len(others) > k else -np.inf
+        order = others[high[others] >= least]
         order = order[np.argsort(-high[order], kind="stable")]
         rows, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for at in range(0, len(order), READ):
             if len(scores) >= k and high[order[at]] < scores[k - 1]:
                 break
             part = order[at:at + READ]
-            part = part[ids[part] != own]
             rows = np.append(rows, part)
             scores = np.append(scores, self.exact[part] @ query)
             best = np.lexsort((ids[rows], -scores))[:k]
@@ -62,8 +62,10 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int) -> D
     """For each query, the ``k`` rows with the largest inner product.
 
     Both inputs have vec_id and embedding. Components are turned into the
-    integers floor(scale * x), so scores are exact (they must fit 64 bits). A row
-    is no result of its own query. Rows that are null, have a null or
+    integers floor(scale * x), so scores are exact (they must fit 64 bits). Rows
+    with the query's vec_id are no results of it; other rows that repeat a vec_id
+    are results of their own. Of queries that repeat a vec_id, the one with the
+    smallest vector is answered. Rows that are null, have a null or
     non-finite component or an unusual number of components take no part.
     Output: query_id, rank (from 1), vec_id, score; ties to the smaller vec_id.
     """
@@ -71,6 +73,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int) -> D
     rows, asked = V.usable(vectors, size), V.usable(queries, size)
     blocks = rows.count() // V.BLOCK_ROWS + 1
     data = V.packed(rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), ["block"], size, "row")
+    asked = asked.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     groups = asked.count() // V.QUERY_ROWS + 1
     questions = V.packed(asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(groups))), ["part"], size, "query")
     everywhere = questions.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))

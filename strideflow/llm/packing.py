@@ -29,6 +29,7 @@ from strideflow.llm.tokens import byte_letters
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
          r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")  # words of byte-level tokenizers
 TRIPLES_UP_TO = 2048  # longer sequences are filled from two lengths only
+NUMBER, NUMBER_TYPES = ("_block", "_place"), "_block long, _place long"
 STEPS = 300  # of the least-squares fit
 
 
@@ -55,14 +56,31 @@ class ByteTokenizer:
         return self.encoder.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
 
 
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the task and a number, from 0, within the task and length."""
+    block, seen = TaskContext.get().partitionId(), {}
+    for batch in batches:
+        lengths = batch.column("length").to_numpy(zero_copy_only=False)
+        order = np.argsort(lengths, kind="stable")
+        values, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
+        place = np.empty(len(lengths), np.int64)
+        place[order] = np.arange(len(lengths)) + np.repeat(
+            np.array([seen.get(v, 0) for v in values.tolist()], np.int64) - first, counts)
+        for v, n in zip(values.tolist(), counts.tolist()):
+            seen[v] = seen.get(v, 0) + n
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(lengths), block, np.int64)), pa.array(place)],
+                                         names=[*batch.schema.names, *NUMBER])
+
+
 def token_pieces(documents: DataFrame, tokenizer_path: str, size: int, end_token: int,
-                 keep_ids: bool = False) -> DataFrame:
+                 keep_ids: bool = False, numbered: bool = False) -> DataFrame:
     """Tokenize rows (doc_id, text) and cut documents longer than ``size``.
 
     A document is its ids and one ``end_token``; a null text is empty. Pieces
     are full but for the first, which takes the remainder. Output: doc_id, piece
     (from 0), start, length, ids_crc32 (of the ids as little-endian 32-bit
-    numbers) and, with ``keep_ids``, those bytes as ids.
+    numbers) and, with ``keep_ids``, those bytes as ids. With ``numbered`` the
+    pieces also get the numbers that ``pack_pieces`` needs, in the same Python process.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = documents.sparkSession.sparkContext.broadcast(ByteTokenizer(file.read()))
@@ -88,8 +106,10 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, size: int, end_token
                     [batch.column("doc_id").take(pa.array(owner)), *(pa.array(c, k) for c, k in zip(zip(*out), kinds))],
                     names=names)
 
-    return rows.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
-                           + ", ids binary" * keep_ids)
+    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
+    if numbered:
+        return rows.mapInArrow(lambda batches: _numbered(cut(batches)), f"{schema}, {NUMBER_TYPES}")
+    return rows.mapInArrow(cut, schema)
 
 
 def fill_patterns(size: int) -> np.ndarray:
@@ -215,26 +235,6 @@ def _best_fit(plan: PackingPlan, left: np.ndarray) -> None:
             todo -= used
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """Write the pieces with a number, from 0, within their task and length."""
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, seen = TaskContext.get().partitionId(), {}
-        for batch in batches:
-            lengths = batch.column("length").to_numpy(zero_copy_only=False)
-            order = np.argsort(lengths, kind="stable")
-            values, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
-            place = np.empty(len(lengths), np.int64)
-            place[order] = np.arange(len(lengths)) + np.repeat(
-                np.array([seen.get(v, 0) for v in values.tolist()], np.int64) - first, counts)
-            for v, n in zip(values.tolist(), counts.tolist()):
-                seen[v] = seen.get(v, 0) + n
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(lengths), block, np.int64)), pa.array(place)],
-                                             names=[*batch.schema.names, "_block", "_place"])
-
-    return written(pieces.mapInArrow(number, with_columns(pieces, "_block long, _place long")), "pieces")
-
-
 def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``size``.
 
@@ -242,7 +242,10 @@ def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
     receives the histogram of lengths, at most ``size`` numbers; the plan that
     it sends out grows with the patterns used, not with the rows.
     """
-    rows = _numbered(pieces.drop("sequence_id", "offset"))
+    pieces = pieces.drop("sequence_id", "offset")
+    if NUMBER[0] not in pieces.columns:
+        pieces = pieces.mapInArrow(_numbered, with_columns(pieces, NUMBER_TYPES))
+    rows = written(pieces, "pieces")
     counts = rows.groupBy("length", "_block").agg(F.count("*").alias("_rows"))
     histogram = np.zeros(size + 1, np.int64)
     for r in counts.groupBy("length").agg(F.sum("_rows").alias("n")).collect():
@@ -251,7 +254,7 @@ def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
     earlier = Window.partitionBy("length").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("length", "_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     numbered = rows.join(before, ["length", "_block"]).select(
-        *pieces.drop("sequence_id", "offset").columns, (F.col("_before") + F.col("_place")).alias("_number"))
+        *pieces.drop(*NUMBER).columns, (F.col("_before") + F.col("_place")).alias("_number"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, numbers, sequences, offsets = plan.value

@@ -78,7 +78,7 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 
 def pack_documents(documents: DataFrame, keep_ids: bool = False) -> DataFrame:
     """The packed pieces of the documents; with ``keep_ids`` they have their token ids, not only digests."""
-    pieces = packing.token_pieces(documents, _tokenizer("byte_bpe_50k.json"), SEQUENCE_TOKENS, END_TOKEN, keep_ids)
+    pieces = packing.token_pieces(documents, _tokenizer("byte_bpe_50k.json"), SEQUENCE_TOKENS, END_TOKEN, keep_ids, numbered=True)
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
 
 

@@ -30,6 +30,18 @@ def test_exact_search_matches_brute_force(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_many_rows_of_the_query_hide_no_match(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(60)]
+    rows += [(0, [9.0] * 8)] * 15 + [(70, rows[3][1])] * 2
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = lambda v: np.floor(1024 * np.array(v)).astype(np.int64)
+    asked = whole(min(v for i, v in rows if i == 0))
+    want = sorted((-int(whole(v) @ asked), i) for i, v in rows if i != 0)[:10]
+    got = exact_search.exact_top_k(df, df.where("vec_id = 0"), 10, 1024).orderBy("rank").collect()
+    assert [(-r["score"], r["vec_id"]) for r in got] == want
+
+
 def test_neighbours_are_mostly_found(spark):
     rows, df = _vectors(spark)
     ids, points = np.array([i for i, _ in rows]), np.array([v for _, v in rows], float)
