@@ -10,6 +10,8 @@ from strideflow.functions.codec import with_json_object
 from strideflow.operators import envelopes
 from strideflow.operators.sequence import rank_within
 
+CUSTOMER_SET = "Customer"
+
 
 def sorted_set_contents(entries: DataFrame) -> DataFrame:
     """Current members of every sorted set with their latest score and rank.
@@ -28,7 +30,7 @@ def sorted_set_contents(entries: DataFrame) -> DataFrame:
     return ranked.select("set_key", "member", "score", "rank")
 
 
-def customer_set_profiles(contents: DataFrame, set_name: str = "Customer") -> DataFrame:
+def customer_set_profiles(contents: DataFrame, set_name: str = CUSTOMER_SET) -> DataFrame:
     """Members of one set that are JSON objects, decoded as profiles, with score and rank."""
     members = with_json_object(contents.where(F.col("set_key") == set_name), "member", schemas.PROFILE, "profile")
     return members.where("profile is not null").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strideflow.operators import envelopes, profiles, records, sorted_sets
 from strideflow.sources import tables
@@ -25,7 +26,8 @@ def sorted_set_contents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_set_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current members of the Customer set decoded as profiles, with score and rank."""
-    return sorted_sets.customer_set_profiles(sorted_set_contents(spark, base_dir))
+    entries = envelopes.envelope_entries(tables.change_log(spark, base_dir)).where(F.col("set_key") == sorted_sets.CUSTOMER_SET)
+    return sorted_sets.customer_set_profiles(sorted_sets.sorted_set_contents(entries))
 
 
 def sorted_set_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
