@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from strideflow.plans import assessments, changes, combined, feeds, loads, risk, scores, streams
+from strideflow.plans import (assessments, changes, combined, feeds, loads, profile_loads, removals, replays, risk,
+                              scores, streams)
 
 QUERIES = {
     # the three feeds and the graph
@@ -92,7 +93,11 @@ QUERIES = {
     "research_dataset": scores.research_dataset,
     "silent_customers": scores.silent_customers,
     "next_score_forecast": scores.next_score_forecast,
+    # loads, repairs and removals
     "clean_load": loads.clean_load,
+    "quarantine_replay": replays.quarantine_replay,
+    "weekly_profile_loads": profile_loads.weekly_profile_loads,
+    "offboard_domain": removals.offboard_domain,
     "risk_alerts": streams.risk_alerts,
     "live_feeds": streams.live_feeds,
 }

@@ -18,11 +18,23 @@ def iso_millis_instant(text: Column) -> Column:
                   F.try_to_timestamp(text, F.lit(ISO_MILLIS_FORMAT)))
 
 
+def lenient_instant(text: Column) -> Column:
+    """As :func:`iso_millis_instant`, and also yyyy-MM-dd HH:mm:ss.SSS in UTC and 13 digits of epoch milliseconds."""
+    spaced = F.when(text.rlike(r"\A\S+ \S+\z"), F.concat(F.translate(text, " ", "T"), F.lit("Z")))
+    millis = F.when(text.rlike(r"\A[0-9]{13}\z"), F.timestamp_millis(text.try_cast("long")))
+    return F.coalesce(iso_millis_instant(text), iso_millis_instant(spaced), millis)
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _MICROS_PER_DAY).cast("int"))
 
 
+def utc_week(ts: Column) -> Column:
+    """The Monday of an instant's UTC calendar week."""
+    return F.trunc(utc_date(ts), "week")
+
+
 def utc_year(ts: Column) -> Column:
     """The UTC calendar year of an instant."""
     return F.year(utc_date(ts))

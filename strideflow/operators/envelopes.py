@@ -74,6 +74,22 @@ def birth_year_feed(records: DataFrame) -> DataFrame:
 
 def judged_changes(records: DataFrame) -> DataFrame:
     """Every change record, decoded, with the first reason why it yields no profile; null for profiles."""
+    return _judged(parse_envelopes(records))
+
+
+def repaired_changes(rejected: DataFrame) -> DataFrame:
+    """Rejected change records, judged anew with the array zsetEntries in place of zSetEntries.
+
+    Only records without usable entries (no_entries, bad_member) can be repaired so.
+    """
+    fixable = rejected.where(F.col("reason").isin("no_entries", "bad_member")).drop("reason")
+    with_text = fixable.withColumn("value_text", utf8_text(F.col("value")))
+    twin = with_json_object(with_text, "value_text", schemas.TWIN_ENVELOPE, "twin")
+    env = F.when(F.col("twin").isNotNull(), F.col("twin").cast(schemas.ENVELOPE))
+    return _judged(twin.withColumn("env", env)).where(F.col("reason").isNull())
+
+
+def _judged(env: DataFrame) -> DataFrame:
     entries = F.col("env.zSetEntries")
     reason = (F.when(F.col("value").isNull() | (F.length("value") == 0), "null_value")
               .when(F.col("env").isNull(), "bad_json")
@@ -82,7 +98,7 @@ def judged_changes(records: DataFrame) -> DataFrame:
               .when(F.col("profile").isNull(), "not_profile")
               .when(F.col("email").isNull(), "no_email")
               .when(F.col("birthDay").isNull(), "no_birthday"))
-    return _first_member(parse_envelopes(records)).select("*", reason.alias("reason"), birth_year(F.col("birthDay")).alias("birthYear"))
+    return _first_member(env).select("*", reason.alias("reason"), birth_year(F.col("birthDay")).alias("birthYear"))
 
 
 def change_rejections(records: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strideflow.functions.text import birthday_format, email_norm
@@ -37,6 +39,23 @@ def merge_profiles(state: DataFrame | None, ledger: DataFrame | None,
     return fold_profiles(state, fresh), applied if ledger is None else ledger.unionByName(applied)
 
 
+def fold_profiles_with_changes(state: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """As :func:`fold_profiles`, with ``change``: what the new records did to each email.
+
+    It is "added" for an email that the table did not hold, "changed" if name,
+    phone or birthday differ from those before, and otherwise null. An edit that
+    the same records undo is no change.
+    """
+    delta = fold_profiles(None, fresh)
+    latest = F.struct("updated_at", "partition", "offset", *CONTENT, "birthYear")
+    before = (delta.limit(0) if state is None else state).select("email", latest.alias("_old"), F.col("versions").alias("_n"))
+    both = (before.join(delta.select("email", latest.alias("_new"), "versions"), "email", "full_outer")
+            .withColumn("_rec", F.greatest("_old", "_new")))
+    differs = reduce(Column.__or__, [~F.col("_old")[c].eqNullSafe(F.col("_rec")[c]) for c in CONTENT])
+    return both.select("email", "_rec.*", (F.coalesce("_n", F.lit(0)) + F.coalesce("versions", F.lit(0))).alias("versions"),
+                       F.when(F.col("_old").isNull(), "added").when(differs, "changed").alias("change"))
+
+
 def current_profiles(records: DataFrame) -> DataFrame:
     """One current profile per exact email from all profile records, in one shuffle."""
     return fold_profiles(None, records).select("email", "customerName", "phone", "birthDay", "birthYear",

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strideflow import schemas
 from strideflow.functions.codec import utf8_text, with_json_object
-from strideflow.functions.timefmt import hour_bucket, iso_millis_instant, seconds_between, utc_date
+from strideflow.functions.timefmt import hour_bucket, iso_millis_instant, lenient_instant, seconds_between, utc_date
 from strideflow.operators.sequence import previous_value
 
 RECORD_COLUMNS = ["partition", "offset", "timestamp"]
 
+# A risk event with every field as text, and the text of a JSON number.
+TEXT_EVENT = StructType([StructField(name, StringType()) for name in schemas.RISK_EVENT.names])
+JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
 
 def decode_risk_records(records: DataFrame, schema: StructType = schemas.RISK_EVENT) -> DataFrame:
     """Parse every risk record's JSON value with a fixed schema, of three fields at least.
@@ -50,6 +54,19 @@ def judged_risk_records(records: DataFrame) -> DataFrame:
     return with_risk_ts(decode_risk_records(records)).withColumn("reason", reason)
 
 
+def repaired_risk_records(rejected: DataFrame) -> DataFrame:
+    """Rejected risk records that are valid events once score and date are read leniently.
+
+    A quoted score counts if the text is exactly a JSON number. See
+    :func:`lenient_instant` for the dates.
+    """
+    fixable = rejected.where(F.col("reason").isin("no_score", "bad_date")).drop("reason")
+    score = F.when(F.col("score").rlike(JSON_NUMBER), F.col("score").try_cast("float"))
+    return (decode_risk_records(fixable, TEXT_EVENT)
+            .withColumns({"score": score, "risk_ts": lenient_instant(F.col("riskDate"))})
+            .where(F.col("customer").isNotNull() & F.col("score").isNotNull() & F.col("risk_ts").isNotNull()))
+
+
 def valid_risk_events(records: DataFrame) -> DataFrame:
     """Complete risk events: non-null customer and score and an ISO riskDate.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,24 +23,24 @@ CLEAN_TABLES = {
 }
 
 
-def _judged(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The rows of each source, decoded, with their outcome: loaded or a reason.
+def _judged(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The rows of a clean table's source, decoded, with their outcome: loaded or a reason.
 
     Clicks that share an event_id are one row, with the number of its copies.
     """
-    outcome = lambda fault: F.coalesce(fault, F.lit(LOADED)).alias("outcome")
-    one = F.lit(1).cast("long").alias("copies")
-    clicks = assessments.dedupe_steps(tables.step_events(spark, base_dir))
-    return {
-        "profiles": envelopes.judged_changes(tables.change_log(spark, base_dir)).select("*", outcome(F.col("reason")), one),
-        "risk_events": risk.judged_risk_records(tables.risk_feed(spark, base_dir)).select("*", outcome(F.col("reason")), one),
-        "clicks": clicks.select("*", outcome(assessments.step_fault()))}
+    if name == "clicks":
+        rows, fault = assessments.dedupe_steps(tables.step_events(spark, base_dir)), assessments.step_fault()
+    else:
+        judge, read = ((envelopes.judged_changes, tables.change_log) if name == "profiles"
+                       else (risk.judged_risk_records, tables.risk_feed))
+        rows, fault = judge(read(spark, base_dir)).withColumn("copies", F.lit(1).cast("long")), F.col("reason")
+    return rows.withColumn("outcome", F.coalesce(fault, F.lit(LOADED)))
 
 
-def load_clean_tables(spark: SparkSession, base_dir: str, table_dir: str) -> DataFrame:
-    """Load all sources into the clean and quarantine tables and count the outcomes.
+def load_clean_tables(spark: SparkSession, base_dir: str, table_dir: str, names: Iterable[str] = CLEAN_TABLES) -> DataFrame:
+    """Load the sources of the named clean tables, all by default, and count the outcomes.
 
-    Each load commits its six tables together, as a new version below
+    Each load commits clean and quarantine tables together, as a new version below
     ``table_dir``, with only the rows that no earlier load has put into either
     table. So a load that stopped halfway can be repeated, and loading the same
     input again writes nothing. Returns source, outcome, records: how the rows of
@@ -47,7 +48,8 @@ def load_clean_tables(spark: SparkSession, base_dir: str, table_dir: str) -> Dat
     """
     counts, parts, new = [], {}, False
     work = work_dir(spark, "clean-load")
-    for name, judged in _judged(spark, base_dir).items():
+    for name in names:
+        judged = _judged(spark, base_dir, name)
         source, ids, columns = CLEAN_TABLES[name]
         kept = judged.select(*ids, *columns, *(["value"] if "value" in judged.columns else []), "outcome", "copies")
         kept.write.parquet(f"{work}/{name}")
@@ -61,7 +63,7 @@ def load_clean_tables(spark: SparkSession, base_dir: str, table_dir: str) -> Dat
         new = new or not rows.isEmpty()
         good = F.col("outcome") == LOADED
         parts[name] = rows.where(good).select(*ids, *columns)
-        rejected = [*ids, "value"] if "value" in rows.columns else [*ids, *columns]
+        rejected = [*ids, "timestamp", "value"] if "value" in rows.columns else [*ids, *columns]
         parts[f"{name}_quarantine"] = rows.where(~good).select(*rejected, F.col("outcome").alias("reason"))
     if new:
         versioned.write_next(spark, table_dir, parts)

@@ -20,13 +20,19 @@ ENTRY = T.StructType([
     T.StructField("score", T.FloatType()),
 ])
 
-# Change envelope published for every write to the key-value store.  Only the
-# camel-case array is read; its lower-case twin is never parsed.
+# Change envelope published for every write to the key-value store.  Feeds
+# read only the camel-case array; its lower-case twin serves repairs.
 ENVELOPE = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("zSetEntries", T.ArrayType(ENTRY)),
 ])
 
+# The same envelope, read by the lower-case twin of the array.
+TWIN_ENVELOPE = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("zsetEntries", T.ArrayType(ENTRY)),
+])
+
 # Risk-score event.
 RISK_EVENT = T.StructType([
     T.StructField("customer", T.StringType()),
