@@ -88,7 +88,7 @@ def steps_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assessment_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions of click activity per customer, from the click stream."""
-    return _click_job(spark, base_dir, "assessment-sessions", windows.assessment_sessions)
+    return windows.joined_sessions(_click_job(spark, base_dir, "assessment-sessions", windows.session_pieces))
 
 
 def stream_completed_assessments(spark: SparkSession, base_dir: str) -> DataFrame:

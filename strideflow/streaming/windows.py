@@ -9,7 +9,7 @@ Spark supports in append mode and which keeps every group's state small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strideflow.operators import risk
@@ -83,8 +83,16 @@ def steps_per_minute(steps: DataFrame) -> DataFrame:
                     "clicks", "assessments", "customers"))
 
 
-def assessment_sessions(steps: DataFrame, gap_seconds: int = 600) -> DataFrame:
-    """Per customer, clicks grouped into sessions separated by idle gaps of ``gap_seconds`` or more.
+SESSION_GAP = 600  # seconds
+SLICE = 3600
+
+
+def session_pieces(steps: DataFrame, gap_seconds: int = SESSION_GAP, slice_seconds: int = SLICE) -> DataFrame:
+    """Per customer and time slice, clicks grouped into sessions separated by idle gaps.
+
+    The slice is part of the key, so the clicks of an active customer are spread
+    over many tasks and state partitions. :func:`joined_sessions` joins the pieces of
+    sessions that go on in the next slice.
 
     Spark's session window keeps a click that comes exactly one gap after the
     previous one in the same session, so the window gap is one microsecond
@@ -93,8 +101,33 @@ def assessment_sessions(steps: DataFrame, gap_seconds: int = 600) -> DataFrame:
     """
     clicks = click_stream(steps)
     gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
-    sessions = (clicks.groupBy("customer", F.session_window("ts", gap).alias("s"))
-                .agg(F.min("ts").alias("session_start"), F.max("ts").alias("last_click"),
-                     F.count(F.lit(1)).alias("clicks"),
-                     F.size(F.collect_set("assessment_id")).cast("long").alias("assessments")))
-    return sessions.select("customer", "session_start", "last_click", "clicks", "assessments")
+    part = F.floor(F.unix_micros("ts") / (slice_seconds * 1_000_000))
+    return (clicks.groupBy("customer", part.alias("slice"), F.session_window("ts", gap).alias("s"))
+            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("last_click"),
+                 F.count(F.lit(1)).alias("clicks"), F.collect_set("assessment_id").alias("assessments"))
+            .select("customer", "slice", "session_start", "last_click", "clicks", "assessments"))
+
+
+def joined_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP, slice_seconds: int = SLICE) -> DataFrame:
+    """Whole sessions from their pieces, with the number of distinct assessments.
+
+    Only pieces less than a gap away from a border of their slice can go on
+    beyond it. These are ordered per customer: two a slice at most, however many
+    clicks they hold (with slices longer than two gaps).
+    """
+    gap, size = gap_seconds * 1_000_000, slice_seconds * 1_000_000
+    start, last = F.unix_micros("session_start"), F.unix_micros("last_click")
+    at_border = (start - F.col("slice") * size < gap) | ((F.col("slice") + 1) * size - last < gap)
+    whole = pieces.where(~at_border).select(
+        "customer", "session_start", "last_click", "clicks", F.size("assessments").cast("long").alias("assessments"))
+    in_order = Window.partitionBy("customer").orderBy("session_start")
+    is_new = F.coalesce((start - F.lag(last).over(in_order) >= gap).cast("int"), F.lit(1))
+    numbered = (pieces.where(at_border).withColumn("is_new", is_new)
+                .withColumn("session", F.sum("is_new").over(in_order)))
+    # Each piece counts its clicks once, with its first assessment.
+    span = [F.min("session_start").alias("session_start"), F.max("last_click").alias("last_click"), F.sum("clicks").alias("clicks")]
+    joined = (numbered.select("customer", "session", "session_start", "last_click", "clicks", F.posexplode("assessments").alias("pos", "assessment"))
+              .withColumn("clicks", F.when(F.col("pos") == 0, F.col("clicks")).otherwise(0))
+              .groupBy("customer", "session", "assessment").agg(*span)
+              .groupBy("customer", "session").agg(*span, F.count(F.lit(1)).alias("assessments")))
+    return whole.unionByName(joined.drop("session"))

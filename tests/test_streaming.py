@@ -172,17 +172,21 @@ def test_dedup_stream_emits_each_event_once_across_restarts(spark, data_root, tm
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
 
 
-def test_session_boundary_at_exactly_one_gap(spark, tmp_path):
+def test_sessions_across_slices_and_at_exactly_one_gap(spark, tmp_path):
+    """Clicks made up for the test; slices are an hour long, and the first starts with the first click."""
     from strideflow import schemas
-    from strideflow.streaming.windows import assessment_sessions
-    from tests.builders import clicks_df
-
-    # clicks 0 s, 600 s (exactly one gap later: a new session) and 1199 s (joins it)
-    steps = clicks_df(spark, [(1, "s@example.com", "a", 0.0, 1.0), (2, "s@example.com", "a", 600.0, 1.0),
-                              (3, "s@example.com", "b", 1199.0, 1.0)])
-    got = _replay_twice(spark, steps, assessment_sessions, str(tmp_path), schemas.STEP_EVENT, "steps", "ts")
-    rows = sorted((r["clicks"], r["assessments"]) for r in got.collect())
-    assert rows == [(1, 1), (2, 2)]
+    from strideflow.streaming.windows import joined_sessions, session_pieces
+    from tests.builders import T0, clicks_df
+
+    # Exactly one gap of 600 s later a new session starts. The second session goes through a whole slice and ends in the third.
+    times = [0, 600, *range(1199, 7900, 300), 9000, 10500, 11399, 11400]
+    steps = clicks_df(spark, [(n, "s@example.com", "ab"[t > 7000], float(t), 1.0) for n, t in enumerate(times)])
+    pieces = _replay_twice(spark, steps, session_pieces, str(tmp_path), schemas.STEP_EVENT, "steps", "ts")
+    assert pieces.groupBy("slice").count().count() == 4
+    rows = [((r["session_start"] - T0).seconds, (r["last_click"] - T0).seconds, r["clicks"], r["assessments"])
+            for r in joined_sessions(pieces).sort("session_start").collect()]
+    long = [t for t in times if 600 <= t < 7900]
+    assert rows == [(0, 0, 1, 1), (600, long[-1], len(long), 2), (9000, 9000, 1, 1), (10500, 10500, 1, 1), (11399, 11400, 2, 1)]
 
 
 def _clicks(spark, first_id, assessment, start, count):
