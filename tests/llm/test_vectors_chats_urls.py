@@ -30,6 +30,17 @@ def test_exact_search_matches_brute_force(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_exact_search_broadcasts_no_copies_of_the_queries(spark, monkeypatch):
+    df = _vectors(spark)[1]
+    search = lambda: exact_search.exact_top_k(df, df.where("vec_id % 10 = 0"), 10, 1024)
+    want = {tuple(r) for r in search().collect()}
+    monkeypatch.setattr(exact_search.V, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(exact_search, "AREAS", 4)
+    found = search()
+    assert {tuple(r) for r in found.collect()} == want
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_many_rows_of_the_query_hide_no_match(spark):
     rng = np.random.default_rng(5)
     rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(60)]
