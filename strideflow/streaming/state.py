@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from strideflow.operators.assessments import STEPS_TO_COMPLETE
-from strideflow.streaming.windows import click_stream, valid_event_stream
+from strideflow.operators.assessments import ASSESSMENT, STEPS_TO_COMPLETE
+from strideflow.streaming.windows import marked_clicks, valid_event_stream
 
 CLICK_LATENESS = "3 days"
+SHARDS = 1024  # groups that assessments are dealt into by hash
 
 # Times cross into Python as epoch microseconds, so the state logic does not
 # depend on the session time zone.
@@ -24,38 +26,48 @@ _EMITTED_SCHEMA = T.StructType([
     T.StructField("completed_us", T.LongType()),
 ])
 
-# Per assessment: the earliest clicks seen so far (at most 30, as epoch
-# microseconds and event ids, sorted by time then id). Both lists are empty once
-# the assessment is emitted, so that later clicks cannot emit it again.
-_STATE_SCHEMA = T.StructType([
-    T.StructField("ts_us", T.ArrayType(T.LongType())),
-    T.StructField("ids", T.ArrayType(T.LongType())),
-])
+# Per shard, as a compressed Arrow table: the earliest clicks seen so far of each
+# assessment (at most 30). An emitted assessment keeps one row without a click, so
+# that later clicks cannot emit it again.
+_STATE_SCHEMA = T.StructType([T.StructField("clicks", T.BinaryType())])
+_CLICKS = pa.schema([("customer", pa.string()), ("assessment_id", pa.string()), ("event_id", pa.int64()), ("ts_us", pa.int64())])
+
+
+def _packed(clicks: pd.DataFrame) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, _CLICKS, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+        writer.write_table(pa.Table.from_pandas(clicks, _CLICKS, preserve_index=False))
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(data).read_all().to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
 
 
-def _track_assessment(key: tuple, batches: Iterator[pd.DataFrame],
-                      state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the first 30 distinct clicks; emit once the watermark passes the 30th."""
-    ts_us, ids = state.get if state.exists else ([], [])
-    if state.exists and not len(ts_us):
-        return
-    clicks = dict(zip(ids, ts_us))
+def _track_assessments(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the first 30 distinct clicks of each assessment; emit it once the watermark passes the 30th."""
+    parts = [_unpacked(state.get[0])] if state.exists else []
     if not state.hasTimedOut:
-        for pdf in batches:
-            new = pdf["event_id"].to_numpy(dtype="int64").tolist()
-            clicks.update(zip(new, pdf["ts_us"].to_numpy(dtype="int64").tolist()))
-    first = sorted((t, i) for i, t in clicks.items())[:STEPS_TO_COMPLETE]
-    if len(first) < STEPS_TO_COMPLETE:
-        state.update(([t for t, _ in first], [i for _, i in first]))
-        return
-    certain_ms = first[-1][0] // 1000 + 1
-    if state.hasTimedOut or state.getCurrentWatermarkMs() >= certain_ms:
-        state.update(([], []))
-        yield pd.DataFrame({"customer": [key[0]], "assessment_id": [key[1]],
-                            "started_us": [first[0][0]], "completed_us": [first[-1][0]]})
-        return
-    state.update(([t for t, _ in first], [i for _, i in first]))
-    state.setTimeoutTimestamp(certain_ms)
+        parts += [b[_CLICKS.names].astype({"event_id": "Int64", "ts_us": "Int64"}) for b in batches]
+    clicks = pd.concat(parts, ignore_index=True)
+    clicks["assessment"] = clicks.groupby(ASSESSMENT, sort=False).ngroup()
+    is_mark = clicks["event_id"].isna()
+    marks = clicks[is_mark]
+    clicks = clicks[~is_mark & ~clicks["assessment"].isin(marks["assessment"])].drop_duplicates(["assessment", "event_id"])
+    clicks = clicks.sort_values(["assessment", "ts_us", "event_id"])
+    clicks = clicks[clicks.groupby("assessment").cumcount() < STEPS_TO_COMPLETE]
+    whole = clicks.groupby("assessment").agg(n=("ts_us", "size"), customer=("customer", "first"), assessment_id=("assessment_id", "first"),
+                                             started_us=("ts_us", "first"), completed_us=("ts_us", "last"))
+    whole = whole[whole["n"] == STEPS_TO_COMPLETE]
+    certain_ms = whole["completed_us"] // 1000 + 1
+    is_certain = certain_ms <= state.getCurrentWatermarkMs()
+    emitted = whole[is_certain]
+    state.update((_packed(pd.concat([marks, emitted[ASSESSMENT].assign(event_id=pd.NA, ts_us=pd.NA),
+                                     clicks[~clicks["assessment"].isin(emitted.index)]])[_CLICKS.names]),))
+    if not is_certain.all():
+        state.setTimeoutTimestamp(int(certain_ms[~is_certain].min()))
+    if len(emitted):
+        yield emitted[_EMITTED_SCHEMA.names].astype({"started_us": "int64", "completed_us": "int64"})
 
 
 def completed_assessment_stream(steps: DataFrame) -> DataFrame:
@@ -66,14 +78,17 @@ def completed_assessment_stream(steps: DataFrame) -> DataFrame:
     click, no click still to come can precede it.  State per assessment is
     bounded by 30 clicks, and by a mark once it is emitted.  As an assessment
     may go on after any pause, none is ever forgotten: the state grows with the
-    number of assessments.
+    number of assessments.  Assessments are tracked many at a time, by shards of
+    their hash, as a call of Python for each one takes far longer than its clicks.
+    The kept clicks also tell copies, so these need no state of their own.
     """
-    clicks = (click_stream(steps, CLICK_LATENESS)
-              .select("customer", "assessment_id", "event_id", "ts", F.unix_micros("ts").alias("ts_us")))
-    emitted = clicks.groupBy("customer", "assessment_id").applyInPandasWithState(
-        _track_assessment, _EMITTED_SCHEMA, _STATE_SCHEMA, "append",
+    clicks = (marked_clicks(steps, CLICK_LATENESS)
+              .select(*ASSESSMENT, "event_id", "ts", F.unix_micros("ts").alias("ts_us"),
+                      F.pmod(F.xxhash64(*ASSESSMENT), F.lit(SHARDS)).alias("shard")))
+    emitted = clicks.groupBy("shard").applyInPandasWithState(
+        _track_assessments, _EMITTED_SCHEMA, _STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
-    return emitted.select("customer", "assessment_id",
+    return emitted.select(*ASSESSMENT,
                           F.timestamp_micros("started_us").alias("started_at"),
                           F.timestamp_micros("completed_us").alias("completed_at"))
 

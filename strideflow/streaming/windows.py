@@ -59,13 +59,17 @@ def sliding_day_risk(records: DataFrame) -> DataFrame:
     return _window_totals(ev, F.window("risk_ts", "24 hours", "1 hour"))
 
 
-def click_stream(steps: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Attributable, fresh clicks with a watermark on ts, one per event id."""
+def marked_clicks(steps: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Attributable, fresh clicks with a watermark on ts, copies included."""
     clicks = fresh_clicks(steps.where(F.col("event_id").isNotNull())).unionByName(
         steps.where(F.col("event_id").isNull() & F.col("ts").isNotNull()))
     return (clicks.withWatermark("ts", lateness)
-            .where(~(F.col("event_id").isNull() & F.col("ts").isNotNull()))
-            .dropDuplicates(["event_id", "ts"]))
+            .where(~(F.col("event_id").isNull() & F.col("ts").isNotNull())))
+
+
+def click_stream(steps: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Attributable, fresh clicks with a watermark on ts, one per event id."""
+    return marked_clicks(steps, lateness).dropDuplicates(["event_id", "ts"])
 
 
 def steps_per_minute(steps: DataFrame) -> DataFrame:

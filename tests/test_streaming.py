@@ -213,3 +213,18 @@ def test_completion_survives_pauses_late_clicks_and_reuse(spark, tmp_path):
                        .option("checkpointLocation", f"{base}/ckpt").trigger(**AVAILABLE_NOW).start())
     got = sorted((r["assessment_id"], r["completed_at"]) for r in spark.read.parquet(f"{base}/out").collect())
     assert got == [("paused", start + 10 * day + dt.timedelta(seconds=14)), ("whole", start + dt.timedelta(seconds=29))]
+
+
+def test_completion_state_has_one_row_for_many_assessments(spark, tmp_path, monkeypatch):
+    """Clicks made up for the test: ten whole and ten broken-off assessments, all clicks sent twice."""
+    monkeypatch.setattr(state, "SHARDS", 3)
+    start = dt.datetime(2026, 3, 2)
+    rows = [(100 * n + k, "fan@example.com", f"a{n}", start + dt.timedelta(seconds=k), start + dt.timedelta(seconds=k))
+            for n in range(20) for k in range(30 if n < 10 else 29)]
+    for batch in (rows * 2, [(9999, "fan@example.com", "later", start + dt.timedelta(days=10), start + dt.timedelta(days=10))]):
+        land(spark.createDataFrame(batch, schemas.STEP_EVENT), f"{tmp_path}/in")
+        stream = state.completed_assessment_stream(spark.readStream.schema(schemas.STEP_EVENT).parquet(f"{tmp_path}/in"))
+        query = run_until_idle(stream.writeStream.format("parquet").outputMode("append").option("path", f"{tmp_path}/out")
+                               .option("checkpointLocation", f"{tmp_path}/ckpt").trigger(**AVAILABLE_NOW).start())
+    assert sum(o["numRowsTotal"] for o in query.lastProgress["stateOperators"]) <= 3
+    assert sorted(r["assessment_id"] for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [f"a{n}" for n in range(10)]
