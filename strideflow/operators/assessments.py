@@ -18,6 +18,7 @@ from strideflow.operators.sequence import max_before, number_within
 ASSESSMENT = ["customer", "assessment_id"]
 STEPS_TO_COMPLETE = 30
 FIRST_SCORED = 4
+CLICKS_PER_TASK = 100_000  # about; bounds the memory that a task sorts in
 
 
 def clicks(steps: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -25,10 +26,12 @@ def clicks(steps: DataFrame, dedupe: bool = True) -> DataFrame:
 
     The one shuffle on (customer, assessment_id) also serves the
     de-duplication (copies share their assessment) and every later
-    per-assessment window or aggregation.
+    per-assessment window or aggregation.  It has as many partitions as the
+    number of clicks asks for, so that larger tables make more tasks, not larger ones.
     """
+    parts = steps.count() // CLICKS_PER_TASK + 1
     c = steps.where(F.col("customer").isNotNull() & F.col("assessment_id").isNotNull()
-                    & F.col("ts").isNotNull()).repartition(*ASSESSMENT)
+                    & F.col("ts").isNotNull()).repartition(parts, *ASSESSMENT)
     return c.dropDuplicates([*ASSESSMENT, "event_id"]) if dedupe else c
 
 

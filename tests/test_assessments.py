@@ -96,3 +96,10 @@ def test_concurrency_and_quarantine(spark):
     assert [r["assessment_id"] for r in conc] == ["second"]
     reasons = {r["event_id"]: r["reason"] for r in A.step_rejections(df).collect()}
     assert reasons == {300: "no_customer", 301: "no_assessment", 302: "no_ts", 303: "future_ts", 304: "stale_ts"}
+
+
+def test_more_clicks_make_more_tasks(spark, monkeypatch):
+    """Clicks made up for the test."""
+    monkeypatch.setattr(A, "CLICKS_PER_TASK", 10)
+    steps = clicks_df(spark, [(n, "t@example.com", f"a{n % 50}", float(n), 1.0) for n in range(200)])
+    assert A.clicks(steps).rdd.getNumPartitions() == 21
