@@ -30,8 +30,9 @@ def clicks(steps: DataFrame, dedupe: bool = True) -> DataFrame:
     number of clicks asks for, so that larger tables make more tasks, not larger ones.
     """
     parts = steps.count() // CLICKS_PER_TASK + 1
+    count = [parts] if parts > 1 else []  # Spark deals out small tables itself
     c = steps.where(F.col("customer").isNotNull() & F.col("assessment_id").isNotNull()
-                    & F.col("ts").isNotNull()).repartition(parts, *ASSESSMENT)
+                    & F.col("ts").isNotNull()).repartition(*count, *ASSESSMENT)
     return c.dropDuplicates([*ASSESSMENT, "event_id"]) if dedupe else c
 
 
