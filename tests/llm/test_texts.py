@@ -145,6 +145,16 @@ def test_toxicity_holds_out(spark):
     assert toxicity.fit_toxicity_model(df, df.limit(0).select("doc_id", "toxic")) is None
 
 
+def test_toxicity_learns_from_all_texts(spark):
+    """Each made-up word stands in eight texts only, which are dealt over shards."""
+    rows = [(i, f"a{i // 8} b{i // 8}" + " glorp" * (i % 8 == 7 and i % 3 == 0), int(i % 8 == 7 and i % 3 == 0)) for i in range(8000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity_model(df, df.select("doc_id", "toxic"))
+    assert len(model.vocabulary) > 0.9 * 2000
+    asked = toxicity.score_toxicity(df, model).collect()
+    assert np.mean([r["predicted"] == r["toxic"] for r in asked]) > 0.99
+
+
 def test_empty_tables_give_empty_results(documents):
     none = documents.limit(0)
     assert similar.similar_documents(none, 4, 85).count() == 0
