@@ -52,7 +52,7 @@ def load_clean_tables(spark: SparkSession, base_dir: str, table_dir: str, names:
         judged = _judged(spark, base_dir, name)
         source, ids, columns = CLEAN_TABLES[name]
         kept = judged.select(*ids, *columns, *(["value"] if "value" in judged.columns else []), "outcome", "copies")
-        kept.write.parquet(f"{work}/{name}")
+        kept.write.parquet(f"{work}/{name}", compression=versioned.COMPRESSION)
         rows = spark.read.schema(kept.schema).parquet(f"{work}/{name}")
         counts.append(rows.groupBy("outcome").agg(F.count(F.lit(1)).alias("records")).select(F.lit(source).alias("source"), "outcome", "records"))
         counts.append(rows.agg(F.sum(F.col("copies") - 1).alias("records")).where(F.col("records") > 0)

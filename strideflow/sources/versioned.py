@@ -53,6 +53,7 @@ def read_all(spark: SparkSession, folder: str, part: str) -> DataFrame | None:
 
 
 Part = DataFrame | Callable[[str], DataFrame]
+COMPRESSION = "zstd"  # takes less disk than Spark's default
 
 
 def _write_next(spark: SparkSession, folder: str, parts: dict[str, Part]) -> tuple[int, str]:
@@ -62,7 +63,7 @@ def _write_next(spark: SparkSession, folder: str, parts: dict[str, Part]) -> tup
     jvm, path, fs = _fs(spark, target)
     try:
         for name, rows in parts.items():
-            (rows(target) if callable(rows) else rows).write.parquet(f"{target}/{name}")
+            (rows(target) if callable(rows) else rows).write.parquet(f"{target}/{name}", compression=COMPRESSION)
         fs.create(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"), False).close()
     except BaseException:
         fs.delete(path, True)

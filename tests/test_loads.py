@@ -28,3 +28,12 @@ def test_repeated_and_growing_loads(spark, data_root, tmp_path):
             assert spark_rows(rows) == spark_rows(versioned.read_all(spark, str(tmp_path / "at-once"), part))
             assert rows.select(*ids).distinct().count() == rows.count()
         assert sum(r["records"] for r in account if r["source"] == source) == tables.load_table(spark, base, source).count()
+
+
+def test_versions_take_less_disk_than_plain_tables(spark, tmp_path):
+    rows = spark.range(50000).selectExpr("id", "concat('person', hash(id) % 9000, '@example.com') as customer").coalesce(1)
+    versioned.write_next(spark, str(tmp_path / "table"), {"clicks": rows})
+    rows.write.parquet(str(tmp_path / "plain"))
+    size = lambda folder: sum(f.stat().st_size for f in folder.rglob("*.parquet") if f.is_file())
+    assert size(tmp_path / "table") < 0.8 * size(tmp_path / "plain")
+    assert spark_rows(versioned.read_latest(spark, str(tmp_path / "table"), "clicks")) == spark_rows(rows)
