@@ -49,14 +49,21 @@ def publish(records: DataFrame, sink: TopicSink) -> None:
     records.select("key", "value").write.format(sink.kind).options(**sink.options()).mode("append").save()
 
 
-EVERY_ROW = 2**31 - 100  # the console sink takes a number, and prints what there is
+EVERY_ROW = 2**31 - 100  # show takes a number, and prints what there is
 
 
 def start_console_sink(stream: DataFrame, truncate: bool = True, checkpoint: str | None = None,
-                       trigger: dict | None = None, num_rows: int = EVERY_ROW) -> StreamingQuery:
-    """Print every micro-batch; ``truncate`` shortens long cells as the console sink does."""
-    w = (stream.writeStream.outputMode("append").format("console")
-         .option("truncate", str(truncate).lower()).option("numRows", str(num_rows)))
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Print every row of every micro-batch; ``truncate`` shortens long cells.
+
+    Spark's own console sink sends rows to the driver as they are; those that
+    ``show`` prints are compressed on their way.
+    """
+    def show(batch: DataFrame, number: int) -> None:
+        print(f"Batch: {number}")
+        batch.show(EVERY_ROW, truncate)
+
+    w = stream.writeStream.outputMode("append").foreachBatch(show)
     if checkpoint:
         w = w.option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {})).start()

@@ -10,7 +10,7 @@ import sys
 
 from strideflow import schemas
 from strideflow.operators import envelopes, graph, risk
-from strideflow.sources.sinks import TopicSink
+from strideflow.sources.sinks import TopicSink, start_console_sink
 from strideflow.sources.tables import read_parquet_stream
 from strideflow.streaming import graph as live
 from strideflow.streaming import state
@@ -77,7 +77,7 @@ spark.stop()
 
 
 def test_console_sinks_print_every_row():
-    """The console sinks print from the JVM, so they run in a process of their own."""
+    """The console sinks run in a process of their own, whose output is read."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     env = dict(os.environ, PYTHONPATH=os.pathsep.join([root, *filter(None, sys.path)]))
     done = subprocess.run([sys.executable, "-c", CONSOLE_SCRIPT], capture_output=True, text=True,
@@ -93,6 +93,14 @@ def test_console_sinks_print_every_row():
     assert "|fan@example.com|     1944|" in out
 
 
+def test_printed_rows_reach_the_driver_compressed(spark, tmp_path, capsys):
+    """``show`` compresses what it fetches, and prints from Python."""
+    spark.range(50).selectExpr("concat('row ', id) as text").write.parquet(f"{tmp_path}/in")
+    run_until_idle(start_console_sink(read_parquet_stream(spark, f"{tmp_path}/in", "text string"), trigger=AVAILABLE_NOW))
+    out = capsys.readouterr().out
+    assert "Batch: 0" in out and all(f"row {k}|" in out for k in range(50))
+
+
 def test_stream_equals_batch_on_stored_tables(spark, data_root, tmp_path):
     base = f"{data_root}/sf0.001"
     change = spark.read.parquet(f"{base}/change_log.parquet")
