@@ -44,17 +44,19 @@ def ordered_clicks(steps: DataFrame, dedupe: bool = True) -> DataFrame:
             .withColumn("prev_ts", F.lag("ts").over(w)))
 
 
-def assessment_summary(steps: DataFrame) -> DataFrame:
+def assessment_summary(steps: DataFrame, counted: bool = True) -> DataFrame:
     """One row per assessment: clicks, first and last click, completed or abandoned.
 
-    Distinct event ids are counted with map-side de-duplication, so copies
-    and clicks collapse before the single shuffle on the assessment key.
+    Distinct event ids are counted after one shuffle on the assessment key,
+    in as many tasks as the clicks ask for. Without ``counted``, clicks and
+    status are left out, and clicks collapse before a small shuffle.
     """
-    c = steps.where(F.col("customer").isNotNull() & F.col("assessment_id").isNotNull()
-                    & F.col("ts").isNotNull())
-    agg = c.groupBy(*ASSESSMENT).agg(F.countDistinct("event_id").alias("clicks"),
-                                     F.min("ts").alias("first_ts"),
-                                     F.max("ts").alias("last_ts"))
+    times = [F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
+    if not counted:
+        c = steps.where(F.col("customer").isNotNull() & F.col("assessment_id").isNotNull()
+                        & F.col("ts").isNotNull())
+        return c.groupBy(*ASSESSMENT).agg(*times)
+    agg = clicks(steps, dedupe=False).groupBy(*ASSESSMENT).agg(F.countDistinct("event_id").alias("clicks"), *times)
     status = F.when(F.col("clicks") >= STEPS_TO_COMPLETE, "completed").otherwise("abandoned")
     return agg.withColumn("status", status)
 

@@ -45,7 +45,7 @@ def double_taps(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_assessment_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Assessments started and completed, and customers clicking, per day."""
     steps = _steps(spark, base_dir)
-    return A.daily_activity(steps, A.assessment_summary(steps), A.completed_assessments(steps))
+    return A.daily_activity(steps, A.assessment_summary(steps, counted=False), A.completed_assessments(steps))
 
 
 def customer_assessment_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -103,3 +103,15 @@ def test_more_clicks_make_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(A, "CLICKS_PER_TASK", 10)
     steps = clicks_df(spark, [(n, "t@example.com", f"a{n % 50}", float(n), 1.0) for n in range(200)])
     assert A.clicks(steps).rdd.getNumPartitions() == 21
+
+
+def test_more_clicks_are_summed_up_in_more_tasks(spark, monkeypatch):
+    """Clicks made up for the test, each sent twice."""
+    monkeypatch.setattr(A, "CLICKS_PER_TASK", 10)
+    rows = [(n, "t@example.com", f"a{n % 50}", float(n), 1.0) for n in range(200)]
+    steps = clicks_df(spark, rows + rows)
+    summary = A.assessment_summary(steps)
+    assert summary.rdd.getNumPartitions() == 41
+    assert [tuple(r) for r in summary.groupBy("clicks", "status").count().collect()] == [(4, "abandoned", 50)]
+    times = ["customer", "assessment_id", "first_ts", "last_ts"]
+    assert A.assessment_summary(steps, counted=False).exceptAll(summary.select(times)).isEmpty()
